@@ -59,7 +59,7 @@ def with_parsed(rows: DataFrame) -> DataFrame:
     return rows.withColumns({f"_p_{c}": v for c, v in parsed.items()})
 
 
-def _problems(layers: tuple[str, ...], check_measures: bool) -> list[Column]:
+def line_problems(layers: tuple[str, ...], check_measures: bool) -> list[Column]:
     """One nullable reason per rule; a row is fine when all are null."""
     reasons = [
         F.when(F.col("_p_date").isNull(), F.lit("unreadable date")),
@@ -116,7 +116,7 @@ def checked_lines(extract: DataFrame) -> DataFrame:
         .where(F.col("_lines") > 1)
     )
     parsed = with_parsed(complete).join(shared, "invoice_id", "left")
-    reasons = _problems(LAYERS, check_measures=True) + [
+    reasons = line_problems(LAYERS, check_measures=True) + [
         F.when(
             F.col("_lines").isNotNull(),
             F.concat(F.lit("invoice_id on "), F.col("_lines").cast("string"), F.lit(" lines")),
@@ -131,7 +131,7 @@ def valid_lines(extract: DataFrame) -> DataFrame:
     Delivery columns come first, then the 21 staged values.
     """
     parsed = with_parsed(complete_rows(distinct_lines(extract)))
-    reason = F.concat_ws("; ", *_problems(LAYERS, check_measures=True))
+    reason = F.concat_ws("; ", *line_problems(LAYERS, check_measures=True))
     return staged_columns(parsed.where(reason == ""), keep=DELIVERY_COLUMNS)
 
 
@@ -154,7 +154,7 @@ def strict_staging(extract: DataFrame) -> DataFrame:
     whole table and is checked by the writer (see ``key_violations``).
     """
     parsed = with_parsed(complete_rows(extract))
-    reason = F.concat_ws("; ", *_problems(("staging",), check_measures=False))
+    reason = F.concat_ws("; ", *line_problems(("staging",), check_measures=False))
     message = F.concat(F.lit("extract line rejected ("), reason, F.lit("): "), F.col("invoice_id"))
     guarded = parsed.withColumn("_p_date", F.when(reason != "", F.raise_error(message)).otherwise(F.col("_p_date")))
     return staged_columns(guarded)

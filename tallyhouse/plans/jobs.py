@@ -10,6 +10,7 @@ read a warehouse.
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from tallyhouse.plans import refresh as B
 from tallyhouse.schemas import EXTRACT_COLUMNS, LAYERS, MEASURE_TYPES, TEXT_LIMITS
 from tallyhouse.session import scratch_path
 from tallyhouse.sources.extract import distinct_lines, read_deliveries, read_table
+from tallyhouse.sources.jdbc import staging_roundtrip
 from tallyhouse.sources.store import Warehouse
 
 _LOCK = threading.Lock()
@@ -102,6 +104,19 @@ def append_to_staging(wh: Warehouse, delivery: DataFrame) -> DataFrame:
     return written["sales_data"]
 
 
+def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean staging written to a database table and read back in parallel date ranges.
+
+    The database is an in-memory embedded Derby inside this Spark process; the
+    rows read back are stored before the database goes away with the session.
+    """
+    url = f"jdbc:derby:memory:tallyhouse_{uuid.uuid4().hex};create=true"
+    back = staging_roundtrip(_staging(spark, data_dir), url, "SALES_DATA")
+    path = scratch_path(spark, "jdbc-readback")
+    back.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- Line-level checks of the delivered extract ------------------------------
 
 
