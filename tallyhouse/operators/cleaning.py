@@ -104,12 +104,19 @@ def staged_columns(parsed: DataFrame, keep: list[str] | None = None) -> DataFram
 
 
 def checked_lines(extract: DataFrame) -> DataFrame:
-    """Complete distinct lines, parsed, with ``reason`` ('' when the line may be staged).
+    """Complete distinct lines, parsed, with ``reason`` ('' when the line may be staged)."""
+    return check_lines(complete_rows(distinct_lines(extract)))
 
-    The reason lists every rule the line breaks under the limits of all layers,
-    including an invoice id shared by two or more complete lines.
+
+def check_lines(complete: DataFrame) -> DataFrame:
+    """Parse complete distinct lines and give each its ``reason`` ('' when it may be staged).
+
+    The reason lists every rule the line breaks under the limits of all
+    layers, including an invoice id shared by two or more complete lines.  The
+    shared ids come from a grouping with map-side counting, joined back to the
+    lines: adaptive execution broadcasts the (small) set of shared ids, or
+    splits a skewed partition if one id holds very many lines.
     """
-    complete = complete_rows(distinct_lines(extract))
     shared = (
         complete.groupBy("invoice_id")
         .agg(F.count(F.lit(1)).alias("_lines"))

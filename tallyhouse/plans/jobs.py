@@ -46,7 +46,6 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     with _LOCK:
         if key not in _BUILDS:
             wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-            B.reset_warehouse(wh)
             B.load_staging(wh, read_deliveries(spark, data_dir))
             B.normalize_layer(wh)
             B.audit(wh)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.operators.cleaning import checked_lines, staged_columns, strict_staging
-from tallyhouse.operators.keys import key_violations, orphan_rows, require_empty
+from tallyhouse.operators.cleaning import check_lines, complete_rows, staged_columns, strict_staging
+from tallyhouse.operators.keys import ConstraintViolation, key_violations, orphan_rows, require_empty
 from tallyhouse.operators.normalize import normalize
 from tallyhouse.operators.quality import log_rows, quality_report
 from tallyhouse.operators.star import build_star, star_view
@@ -22,8 +22,10 @@ from tallyhouse.schemas import (
     EXTRACT_COLUMNS,
     QUARANTINE_COLUMNS,
     STAGING_SCHEMA,
+    WAREHOUSE_SCHEMAS,
     extract_text_schema,
 )
+from tallyhouse.sources.extract import distinct_lines
 from tallyhouse.sources.store import Warehouse
 
 NDS_ENTITIES = {
@@ -58,14 +60,24 @@ def _check_staging(tables: dict[str, DataFrame]) -> None:
 
 
 def _check_entities(entities: dict[str, tuple[str, list[str]]], fact_name: str):
+    """All key rules of a layer as one job: ids, natural keys, the fact's key and its foreign keys."""
+
     def check(tables: dict[str, DataFrame]) -> None:
+        found = []
         for name, (id_col, natural) in entities.items():
-            require_empty(key_violations(tables[name], [id_col]), f"{name} primary key")
-            require_empty(key_violations(tables[name], natural, primary=False), f"{name} unique key")
+            found.append((f"{name} primary key", key_violations(tables[name], [id_col])))
+            found.append((f"{name} unique key", key_violations(tables[name], natural, primary=False)))
         fact = tables[fact_name]
-        require_empty(key_violations(fact, ["invoice_id"]), f"{fact_name} primary key")
+        found.append((f"{fact_name} primary key", key_violations(fact, ["invoice_id"])))
         for name, (id_col, _) in entities.items():
-            require_empty(orphan_rows(fact, tables[name], id_col), f"{fact_name}.{id_col} foreign key")
+            found.append((f"{fact_name}.{id_col} foreign key", orphan_rows(fact, tables[name], id_col)))
+        counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(rule).alias("rule"), "n") for rule, df in found]
+        union = counts[0]
+        for c in counts[1:]:
+            union = union.unionByName(c)
+        broken = [f"{r['rule']} ({r['n']} violations)" for r in union.where("n > 0").collect()]
+        if broken:
+            raise ConstraintViolation("; ".join(broken))
 
     return check
 
@@ -76,12 +88,15 @@ def empty_staging(spark: SparkSession) -> DataFrame:
 
 def reset_warehouse(wh: Warehouse) -> None:
     """Empty every layer and the audit log; the empty tables keep their types."""
-    staging = empty_staging(wh.spark)
-    quarantine = wh.spark.createDataFrame([], checked_lines_schema(wh.spark))
-    wh.replace_layer("staging", {"sales_data": staging, "quarantine": quarantine})
-    nds = normalize(staging)
-    wh.replace_layer("nds", nds)
-    wh.replace_layer("dds", build_star(nds))
+    spark = wh.spark
+
+    def empty(name: str) -> DataFrame:
+        return spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
+
+    wh.replace_layer("staging", {"sales_data": empty_staging(spark),
+                                 "quarantine": spark.createDataFrame([], checked_lines_schema(spark))})
+    wh.replace_layer("nds", {name: empty(name) for name in list(NDS_ENTITIES) + ["nds_sales"]})
+    wh.replace_layer("dds", {name: empty(name) for name in list(DDS_DIMENSIONS) + ["fact_sales"]})
     wh.reset_audit_log()
 
 
@@ -93,16 +108,23 @@ def checked_lines_schema(spark: SparkSession) -> T.StructType:
 
 
 def load_staging(wh: Warehouse, extract: DataFrame) -> dict[str, DataFrame]:
-    """Stage every line that all layers accept; quarantine the other complete lines."""
-    checked = checked_lines(extract).persist(StorageLevel.MEMORY_AND_DISK)
+    """Stage every line that all layers accept; quarantine the other complete lines.
+
+    The deduplicated complete lines are kept (memory, then disk) while they
+    feed the shared-id count, the staging and the quarantine, so the delivery
+    is scanned and shuffled once.  A lost executor only costs recomputing its
+    part from the lineage.
+    """
+    complete = complete_rows(distinct_lines(extract)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        checked = check_lines(complete)
         staged = staged_columns(checked.where(F.col("reason") == ""))
         quarantined = checked.where(F.col("reason") != "").select(*DELIVERY_COLUMNS, *EXTRACT_COLUMNS, "reason")
         return wh.replace_layer(
             "staging", {"sales_data": staged, "quarantine": quarantined}, validate=_check_staging
         )
     finally:
-        checked.unpersist()
+        complete.unpersist()
 
 
 def load_staging_strict(wh: Warehouse, extract: DataFrame) -> DataFrame:

@@ -200,3 +200,40 @@ def layer_limit(column: str, layers: tuple[str, ...] = LAYERS) -> int:
     """Tightest text limit of ``column`` over the given layers."""
     limits = TEXT_LIMITS[column]
     return min(limits[LAYERS.index(layer)] for layer in layers)
+
+
+def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+_ID = T.LongType()
+_TEXT = T.StringType()
+_INT = T.IntegerType()
+
+# Typed schemas of the normalized layer and the star.
+WAREHOUSE_SCHEMAS = {
+    "nds_customers": _struct(("customer_id", _ID), ("customer_type", _TEXT), ("gender", _TEXT)),
+    "nds_products": _struct(("product_id", _ID), ("product_line", _TEXT), ("unit_price", MONEY)),
+    "nds_branches": _struct(("branch_id", _ID), ("branch_code", _TEXT), ("city", _TEXT)),
+    "nds_dates": _struct(
+        ("date_id", _ID), ("full_date", T.DateType()), ("day", _INT), ("month", _INT), ("year", _INT),
+        ("weekday", _TEXT),
+    ),
+    "nds_sales": _struct(
+        ("invoice_id", _TEXT), ("customer_id", _ID), ("product_id", _ID), ("branch_id", _ID), ("date_id", _ID),
+        ("time", _TEXT), ("quantity", _INT), ("tax_5_percent", MONEY), ("total", MONEY), ("payment_method", _TEXT),
+        ("cogs", MONEY), ("gross_margin_percentage", T.DecimalType(5, 2)), ("gross_income", MONEY),
+        ("rating", T.DecimalType(3, 1)),
+    ),
+    "dim_customer": _struct(("customer_id", _ID), ("customer_type", _TEXT), ("gender", _TEXT)),
+    "dim_product": _struct(("product_id", _ID), ("product_line", _TEXT), ("unit_price", MONEY)),
+    "dim_branch": _struct(("branch_id", _ID), ("branch_code", _TEXT), ("city", _TEXT)),
+    "dim_date": _struct(
+        ("date_id", _ID), ("date", T.DateType()), ("day", _INT), ("month", _INT), ("year", _INT), ("weekday", _TEXT),
+    ),
+    "fact_sales": _struct(
+        ("invoice_id", _TEXT), ("customer_id", _ID), ("product_id", _ID), ("branch_id", _ID), ("date_id", _ID),
+        ("time", _TEXT), ("quantity", _INT), ("total", MONEY), ("tax_5_percent", MONEY), ("gross_income", MONEY),
+        ("cogs", MONEY), ("rating", T.DecimalType(3, 1)), ("payment_method", _TEXT),
+    ),
+}

@@ -24,11 +24,12 @@ def read_deliveries(spark: SparkSession, data_dir: str, name: str = "extract_row
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per delivered (file_name, line_no).
 
-    A line delivered twice is an exact copy, so any copy will do.  The
-    aggregate combines copies map-side, so even a line repeated a great many
-    times costs one row per task in the shuffle.
+    A line delivered twice is an exact copy of the whole row, so a plain
+    distinct removes the copies.  It runs as a hash aggregation that combines
+    copies map-side, so even a line repeated a great many times costs one row
+    per task in the shuffle.
     """
-    return lines.dropDuplicates(["file_name", "line_no"])
+    return lines.distinct()
 
 
 class ExtractFileError(ValueError):
