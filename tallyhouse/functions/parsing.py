@@ -64,7 +64,8 @@ def parse_date(c: Column | str) -> Column:
 def weekday_name(d: Column | str) -> Column:
     """Full English weekday name of a date ('Monday'), independent of the JVM locale."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, F.dayofweek(_col(d)))
+    d = _col(d)
+    return F.when(d.isNotNull(), F.element_at(names, F.dayofweek(d)))
 
 
 def parse_time(c: Column | str) -> Column:
