@@ -88,52 +88,45 @@ def score_member(model: PipelineModel, sales: DataFrame) -> DataFrame:
     return scored.select("invoice_id", vector_to_array("probability")[1].cast("double").alias("member_score"))
 
 
-def forecast_daily_sales(daily: DataFrame, start: str, end: str) -> DataFrame:
+def forecast_daily_sales(daily: DataFrame, start: str, end: str, window_days: int = 90) -> DataFrame:
     """Forecast each branch's daily total for the dates start..end from history before start.
 
-    forecast = branch level x seasonal lift x weekday factor, where the level is
-    the branch's mean daily total over the 30 days before ``start`` (absent
-    days count 0), the lift is how much the same month of the previous year
-    sold per day against the month before it, and the weekday factor is each
-    weekday's mean daily total against the overall mean over all history.
+    forecast = level x seasonal lift.  The level is the branch's median daily
+    total over the ``window_days`` days before ``start``, days without sales
+    counting 0: branch-day totals are few sales each, skewed and often zero, so
+    the median is the forecast with the least absolute error.  The lift is how
+    much more the whole chain sold per day in the same dates a year earlier
+    than in the 30 days before them (the December rush).
     """
     s, e = F.to_date(F.lit(start)), F.to_date(F.lit(end))
     history = daily.where(F.col("date") < s)
     branches = history.select("branch_code", "city").distinct()
-    recent = history.where(F.col("date") >= F.date_sub(s, 30)).groupBy("branch_code", "city").agg(
-        (F.sum("total_sales").cast("double") / 30).alias("level")
+    recent_days = branches.select(
+        "branch_code", "city", F.explode(F.sequence(F.date_sub(s, window_days), F.date_sub(s, 1))).alias("date")
+    )
+    level = (
+        recent_days.join(history.select("branch_code", "city", "date", "total_sales"),
+                         ["branch_code", "city", "date"], "left")
+        .groupBy("branch_code", "city")
+        .agg(F.median(F.coalesce(F.col("total_sales").cast("double"), F.lit(0.0))).alias("level"))
     )
     last_year_start = F.add_months(s, -12)
     last_year_end = F.add_months(e, -12)
-    prior_start = F.add_months(s, -13)
     totals = history.agg(
         F.sum(F.when((F.col("date") >= last_year_start) & (F.col("date") <= last_year_end), F.col("total_sales")))
         .cast("double").alias("season"),
-        F.sum(F.when((F.col("date") >= prior_start) & (F.col("date") < last_year_start), F.col("total_sales")))
-        .cast("double").alias("prior"),
+        F.sum(F.when((F.col("date") >= F.date_sub(last_year_start, 30)) & (F.col("date") < last_year_start),
+                     F.col("total_sales"))).cast("double").alias("prior"),
     ).first()
-    season_days = (_days(start, end))
-    prior_days = 30
     lift = 1.0
     if totals["season"] and totals["prior"]:
-        lift = (totals["season"] / season_days) / (totals["prior"] / prior_days)
-    dow = history.groupBy(F.dayofweek("date").alias("dow")).agg(
-        (F.sum("total_sales").cast("double") / F.count_distinct("date")).alias("dow_mean")
-    )
-    overall = history.agg((F.sum("total_sales").cast("double") / F.count_distinct("date"))).first()[0] or 0.0
-    factors = dow.select("dow", F.when(F.lit(overall) > 0, F.col("dow_mean") / F.lit(overall)).otherwise(1.0)
-                         .alias("factor"))
+        lift = (totals["season"] / _days(start, end)) / (totals["prior"] / 30)
     days = branches.select("branch_code", "city", F.explode(F.sequence(s, e)).alias("date"))
-    return (
-        days.join(recent, ["branch_code", "city"], "left")
-        .join(factors, F.dayofweek("date") == F.col("dow"), "left")
-        .select(
-            "branch_code",
-            "city",
-            "date",
-            (F.coalesce(F.col("level"), F.lit(0.0)) * F.lit(lift) * F.coalesce(F.col("factor"), F.lit(1.0)))
-            .alias("forecast"),
-        )
+    return days.join(level, ["branch_code", "city"], "left").select(
+        "branch_code",
+        "city",
+        "date",
+        (F.coalesce(F.col("level"), F.lit(0.0)) * F.lit(lift)).alias("forecast"),
     )
 
 
