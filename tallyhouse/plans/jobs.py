@@ -82,6 +82,22 @@ def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).read("staging", "quarantine")
 
 
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined lines per delivery month and rule broken, to watch delivery quality.
+
+    A line breaking several rules counts once under each.
+    """
+    quarantined = staging_quarantine(spark, data_dir)
+    month = F.regexp_extract("file_name", r"/([0-9]{4}-[0-9]{2})/", 1)
+    rules = F.explode(F.split(F.regexp_replace("reason", r"invoice_id on [0-9]+ lines", "invoice_id on several lines"),
+                              "; "))
+    return (
+        quarantined.select(month.alias("delivery_month"), rules.alias("rule"))
+        .groupBy("delivery_month", "rule")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
+    )
+
+
 def append_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the correction deliveries to a copy of the clean staging, refusing any id clash."""
     wh = Warehouse(spark, scratch_path(spark, "append-warehouse"))
