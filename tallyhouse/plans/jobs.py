@@ -15,10 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import missing_count, parse_date, parse_time, round_to, weekday_name
+from tallyhouse.functions.parsing import parse_date, parse_time, round_to, weekday_name
 from tallyhouse.operators import reports as R
 from tallyhouse.operators.cleaning import complete_rows, incomplete_lines, strict_staging, with_parsed
-from tallyhouse.operators.keys import ConstraintViolation, require_empty
+from tallyhouse.operators.keys import require_empty
 from tallyhouse.operators.normalize import unmatched_sales as unmatched
 from tallyhouse.operators.quality import (
     DUPLICATE_CHECK,
