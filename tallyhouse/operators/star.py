@@ -75,13 +75,27 @@ def build_star(nds: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {**dims, "fact_sales": fact_sales(nds, dims)}
 
 
-def star_view(star: dict[str, DataFrame]) -> DataFrame:
-    """The fact joined to its four dimensions on ids: 24 columns, no repeated id."""
-    fact = star["fact_sales"]
-    view = (
-        fact.join(star["dim_customer"], "customer_id")
-        .join(star["dim_product"], "product_id")
-        .join(star["dim_branch"], "branch_id")
-        .join(star["dim_date"], "date_id")
-    )
-    return view.select(*STAR_COLUMNS)
+# Each dimension's key and the columns it adds to the star view.
+DIMENSION_COLUMNS = {
+    "dim_customer": ("customer_id", ["customer_type", "gender"]),
+    "dim_product": ("product_id", ["product_line", "unit_price"]),
+    "dim_branch": ("branch_id", ["branch_code", "city"]),
+    "dim_date": ("date_id", ["date", "day", "month", "year", "weekday"]),
+}
+
+
+def star_view(star: dict[str, DataFrame], columns: list[str] | None = None) -> DataFrame:
+    """The fact joined to its dimensions on ids: 24 columns, no repeated id.
+
+    With ``columns``, only those columns are returned and only the dimensions
+    providing one of them are joined.  A published star has passed its
+    foreign-key checks, so every fact row finds each dimension and leaving a
+    dimension out drops no row; a report then never shuffles the fact for a
+    dimension it does not read.
+    """
+    wanted = STAR_COLUMNS if columns is None else [c for c in STAR_COLUMNS if c in set(columns)]
+    view = star["fact_sales"]
+    for name, (key, provided) in DIMENSION_COLUMNS.items():
+        if set(provided) & set(wanted):
+            view = view.join(star[name], key)
+    return view.select(*wanted)

@@ -54,8 +54,14 @@ def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
         return _BUILDS[key]
 
 
-def _star(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.read_star_view(warehouse(spark, data_dir))
+def _star(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The star view with only ``columns`` (all when none are named)."""
+    return B.read_star_view(warehouse(spark, data_dir), list(columns) or None)
+
+
+def star_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The built star view restricted to ``columns``, joining only the dimensions they need."""
+    return _star(spark, data_dir, *columns)
 
 
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,39 +313,41 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_city_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.sales_by_city_payment(_star(spark, data_dir))
+    return R.sales_by_city_payment(_star(spark, data_dir, "city", "payment_method", "total"))
 
 
 def sales_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.sales_by_branch(_star(spark, data_dir))
+    return R.sales_by_branch(_star(spark, data_dir, "city", "branch_code", "total"))
 
 
 def total_single_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.total_single_value(_star(spark, data_dir))
+    return R.total_single_value(_star(spark, data_dir, "city", "total"))
 
 
 def avg_sale_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.avg_sale_by_day(_star(spark, data_dir))
+    return R.avg_sale_by_day(_star(spark, data_dir, "date", "total"))
 
 
 def daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.daily_extremes(R.avg_sale_by_day(_star(spark, data_dir)))
+    return R.daily_extremes(R.avg_sale_by_day(_star(spark, data_dir, "date", "total")))
 
 
 def rating_by_product_line(spark: SparkSession, data_dir: str, month: int = 1) -> DataFrame:
-    return R.rating_by_product_line(_star(spark, data_dir), month)
+    return R.rating_by_product_line(_star(spark, data_dir, "month", "product_line", "rating"), month)
 
 
 def segment_sales_by_product_line(spark: SparkSession, data_dir: str, customer_id: int = 4) -> DataFrame:
-    return R.segment_sales_by_product_line(_star(spark, data_dir), customer_id)
+    return R.segment_sales_by_product_line(
+        _star(spark, data_dir, "customer_id", "product_line", "total"), customer_id
+    )
 
 
 def rating_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.rating_order(R.rating_by_product_line(_star(spark, data_dir), 1))
+    return R.rating_order(R.rating_by_product_line(_star(spark, data_dir, "month", "product_line", "rating"), 1))
 
 
 def product_line_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.product_line_order(R.segment_sales_by_product_line(_star(spark, data_dir), 4))
+    return R.product_line_order(R.segment_sales_by_product_line(_star(spark, data_dir, "customer_id", "product_line", "total"), 4))
 
 
 def segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,69 +355,76 @@ def segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formatted_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.formatted_measures(_star(spark, data_dir))
+    return R.formatted_measures(_star(spark, data_dir, "product_line", "rating", "quantity"))
 
 
 def sale_date_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.sale_date_buckets(_star(spark, data_dir))
+    return R.sale_date_buckets(_star(spark, data_dir, "invoice_id", "date", "time"))
 
 
 def cross_filter_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales on each month's best day of the daily chart, in any year."""
-    star = _star(spark, data_dir)
+    star = _star(spark, data_dir, "invoice_id", "date", "month", "day", "total")
     best = R.daily_extremes(R.avg_sale_by_day(star)).where("is_max")
     return R.cross_filter(star, best, ["month", "day"]).select("invoice_id", "month", "day", "total")
 
 
 def normal_customer_sales(spark: SparkSession, data_dir: str, customer_type: str = "Normal") -> DataFrame:
-    return R.filter_customer_type(_star(spark, data_dir), customer_type).select(
+    star = _star(spark, data_dir, "invoice_id", "customer_type", "gender", "product_line", "total")
+    return R.filter_customer_type(star, customer_type).select(
         "invoice_id", "customer_type", "gender", "product_line", "total"
     )
 
 
 def daily_sales_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.daily_sales_by_branch(_star(spark, data_dir))
+    return R.daily_sales_by_branch(_star(spark, data_dir, "date", "branch_code", "city", "quantity", "total"))
 
 
 def monthly_sales_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.monthly_sales_by_line(_star(spark, data_dir))
+    return R.monthly_sales_by_line(
+        _star(spark, data_dir, "year", "month", "product_line", "quantity", "total", "gross_income", "rating")
+    )
 
 
 def payment_share_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.payment_share_by_city(R.sales_by_city_payment(_star(spark, data_dir)))
+    return R.payment_share_by_city(R.sales_by_city_payment(_star(spark, data_dir, "city", "payment_method", "total")))
 
 
 def segment_product_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.segment_product_matrix(_star(spark, data_dir))
+    return R.segment_product_matrix(
+        _star(spark, data_dir, "customer_id", "customer_type", "gender", "product_line", "total")
+    )
 
 
 def hourly_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.hourly_sales_profile(_star(spark, data_dir))
+    return R.hourly_sales_profile(_star(spark, data_dir, "date", "time", "total"))
 
 
 def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.weekly_sales(_star(spark, data_dir))
+    return R.weekly_sales(_star(spark, data_dir, "city", "date", "total"))
 
 
 def running_sales_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.running_sales_by_branch(R.daily_sales_by_branch(_star(spark, data_dir)))
+    return R.running_sales_by_branch(R.daily_sales_by_branch(_star(spark, data_dir, "date", "branch_code", "city", "quantity", "total")))
 
 
 def top_product_lines_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_product_lines_by_city(_star(spark, data_dir))
+    return R.top_product_lines_by_city(_star(spark, data_dir, "city", "product_line", "total"))
 
 
 def rating_by_branch_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.rating_by_branch_month(_star(spark, data_dir))
+    return R.rating_by_branch_month(_star(spark, data_dir, "branch_code", "city", "year", "month", "rating"))
 
 
 def return_share_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.return_share_by_line(_star(spark, data_dir))
+    return R.return_share_by_line(_star(spark, data_dir, "product_line", "quantity", "total"))
 
 
 def dashboard_data(spark: SparkSession, data_dir: str, month: int = 1, customer_id: int = 4) -> DataFrame:
     """One summary row per dashboard result: its name, row count and summed measure."""
-    results = R.dashboard(_star(spark, data_dir), month, customer_id)
+    star = _star(spark, data_dir, "city", "payment_method", "branch_code", "total", "date", "month", "product_line",
+                 "rating", "customer_id")
+    results = R.dashboard(star, month, customer_id)
     measures = {
         "sales_by_city_payment": "total_sales",
         "sales_by_branch": "total_sales",

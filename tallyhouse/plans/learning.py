@@ -28,9 +28,13 @@ def member_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = R.daily_sales_by_branch(jobs.star_view(spark, data_dir))
+    daily = R.daily_sales_by_branch(
+        jobs.star_columns(spark, data_dir, "date", "branch_code", "city", "quantity", "total")
+    )
     return M.forecast_daily_sales(daily, "2020-12-01", "2020-12-31")
 
 
 def branch_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.cluster_branches(M.branch_mix(jobs.star_view(spark, data_dir)))
+    return M.cluster_branches(
+        M.branch_mix(jobs.star_columns(spark, data_dir, "branch_code", "city", "product_line", "total"))
+    )

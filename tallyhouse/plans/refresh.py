@@ -161,8 +161,8 @@ def read_star(wh: Warehouse) -> dict[str, DataFrame]:
     return {name: wh.read("dds", name) for name in list(DDS_DIMENSIONS) + ["fact_sales"]}
 
 
-def read_star_view(wh: Warehouse) -> DataFrame:
-    return star_view(read_star(wh))
+def read_star_view(wh: Warehouse, columns: list[str] | None = None) -> DataFrame:
+    return star_view(read_star(wh), columns)
 
 
 def table_counts(wh: Warehouse) -> DataFrame:

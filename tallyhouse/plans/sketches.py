@@ -18,8 +18,10 @@ def approx_distinct_invoices_by_month(spark: SparkSession, data_dir: str) -> Dat
 
 
 def approx_total_quantiles_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.approx_quantiles(jobs.star_view(spark, data_dir), "product_line", "total")
+    return S.approx_quantiles(jobs.star_columns(spark, data_dir, "product_line", "total"), "product_line", "total")
 
 
 def frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.frequent_items(jobs.star_view(spark, data_dir), ["product_line", "unit_price"], 0.01)
+    return S.frequent_items(
+        jobs.star_columns(spark, data_dir, "product_line", "unit_price"), ["product_line", "unit_price"], 0.01
+    )
