@@ -7,6 +7,8 @@ partitioned or ordered.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,18 +95,23 @@ def nds_sales(
 
 
 def normalize(staging: DataFrame) -> dict[str, DataFrame]:
-    """All five tables of the normalized layer."""
-    customers = nds_customers(staging)
-    products = nds_products(staging)
-    branches = nds_branches(staging)
-    dates = nds_dates(staging)
-    return {
-        "nds_customers": customers,
-        "nds_products": products,
-        "nds_branches": branches,
-        "nds_dates": dates,
-        "nds_sales": nds_sales(staging, customers, products, branches, dates),
+    """All five tables of the normalized layer.
+
+    The four entities are independent; their numbering jobs are submitted
+    side by side.
+    """
+    builders = {
+        "nds_customers": nds_customers,
+        "nds_products": nds_products,
+        "nds_branches": nds_branches,
+        "nds_dates": nds_dates,
     }
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(build, staging) for name, build in builders.items()}
+        entities = {name: f.result() for name, f in futures.items()}
+    sales = nds_sales(staging, entities["nds_customers"], entities["nds_products"], entities["nds_branches"],
+                      entities["nds_dates"])
+    return {**entities, "nds_sales": sales}
 
 
 def unmatched_sales(staging: DataFrame, sales: DataFrame) -> DataFrame:

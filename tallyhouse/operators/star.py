@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,12 +68,16 @@ def fact_sales(nds: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFra
 
 
 def build_star(nds: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    dims = {
-        "dim_customer": dim_customer(nds["nds_customers"]),
-        "dim_product": dim_product(nds["nds_products"]),
-        "dim_branch": dim_branch(nds["nds_branches"]),
-        "dim_date": dim_date(nds["nds_dates"]),
+    """Four dimensions (numbered side by side) and the re-keyed fact."""
+    builders = {
+        "dim_customer": (dim_customer, "nds_customers"),
+        "dim_product": (dim_product, "nds_products"),
+        "dim_branch": (dim_branch, "nds_branches"),
+        "dim_date": (dim_date, "nds_dates"),
     }
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(build, nds[source]) for name, (build, source) in builders.items()}
+        dims = {name: f.result() for name, f in futures.items()}
     return {**dims, "fact_sales": fact_sales(nds, dims)}
 
 

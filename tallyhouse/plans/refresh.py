@@ -110,21 +110,21 @@ def checked_lines_schema(spark: SparkSession) -> T.StructType:
 def load_staging(wh: Warehouse, extract: DataFrame) -> dict[str, DataFrame]:
     """Stage every line that all layers accept; quarantine the other complete lines.
 
-    The deduplicated complete lines are kept (memory, then disk) while they
-    feed the shared-id count, the staging and the quarantine, so the delivery
-    is scanned and shuffled once.  A lost executor only costs recomputing its
-    part from the lineage.
+    The checked lines are kept (memory, then disk) while they feed both the
+    staging and the quarantine, so the delivery is scanned, deduplicated and
+    parsed once; inside that pass the shared-id count reuses the
+    deduplication's shuffle.  A lost executor only costs recomputing its part
+    from the lineage.
     """
-    complete = complete_rows(distinct_lines(extract)).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = check_lines(complete_rows(distinct_lines(extract))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checked = check_lines(complete)
         staged = staged_columns(checked.where(F.col("reason") == ""))
         quarantined = checked.where(F.col("reason") != "").select(*DELIVERY_COLUMNS, *EXTRACT_COLUMNS, "reason")
         return wh.replace_layer(
             "staging", {"sales_data": staged, "quarantine": quarantined}, validate=_check_staging
         )
     finally:
-        complete.unpersist()
+        checked.unpersist()
 
 
 def load_staging_strict(wh: Warehouse, extract: DataFrame) -> DataFrame:

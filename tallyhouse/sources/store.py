@@ -11,6 +11,7 @@ assumed.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,11 +64,17 @@ class Warehouse:
     ) -> dict[str, DataFrame]:
         """Write every table of a layer, validate them, then publish them together."""
         version = self.version(layer) + 1
-        written = {}
-        for name, df in tables.items():
+
+        def write(name: str) -> DataFrame:
             path = self.table_path(layer, name, version)
-            df.write.mode("errorifexists").parquet(path)
-            written[name] = self.spark.read.parquet(path)
+            tables[name].write.mode("errorifexists").parquet(path)
+            return self.spark.read.parquet(path)
+
+        # The tables of a layer are independent writes: submit them together so
+        # the cluster runs their jobs side by side.
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {name: pool.submit(write, name) for name in tables}
+            written = {name: f.result() for name, f in futures.items()}
         if validate is not None:
             validate(written)
         self.spark.createDataFrame([(version,)], _COMMIT_SCHEMA).write.mode("append").parquet(
