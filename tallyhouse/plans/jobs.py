@@ -1,9 +1,9 @@
 """Runnable jobs over a data folder: each takes (spark, data_dir) and returns a DataFrame.
 
 ``data_dir`` holds the delivery tables as ``<name>.parquet``.  Jobs that read
-the warehouse share one build per session and data folder: the first such job
-runs the whole build (clean staging, normalized layer, audit, star) into the
-session's scratch folder and later jobs read the stored tables, as reports
+the warehouse share one build per session and data folder: the first job that
+needs a layer builds it (clean staging, normalized layer, star) into the
+session's scratch folder, and later jobs read the stored tables, as reports
 read a warehouse.
 """
 
@@ -37,21 +37,31 @@ from tallyhouse.sources.jdbc import staging_roundtrip
 from tallyhouse.sources.store import Warehouse
 
 _LOCK = threading.Lock()
-_BUILDS: dict[tuple[str, str], Warehouse] = {}
+_BUILDS: dict[tuple[str, str], tuple[Warehouse, set[str]]] = {}
+_STAGES = ("staging", "nds", "dds")
 
 
-def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The session's warehouse built from ``data_dir`` (built on first use)."""
+def warehouse(spark: SparkSession, data_dir: str, upto: str = "dds") -> Warehouse:
+    """The session's warehouse built from ``data_dir`` up to layer ``upto``.
+
+    Layers are built on first use and kept for the rest of the session, so a
+    job reading only the staging never waits for the star.
+    """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     with _LOCK:
         if key not in _BUILDS:
-            wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-            B.load_staging(wh, read_deliveries(spark, data_dir))
-            B.normalize_layer(wh)
-            B.audit(wh)
-            B.star_layer(wh)
-            _BUILDS[key] = wh
-        return _BUILDS[key]
+            _BUILDS[key] = (Warehouse(spark, scratch_path(spark, "warehouse")), set())
+        wh, built = _BUILDS[key]
+        steps = {
+            "staging": lambda: B.load_staging(wh, read_deliveries(spark, data_dir)),
+            "nds": lambda: B.normalize_layer(wh),
+            "dds": lambda: B.star_layer(wh),
+        }
+        for stage in _STAGES[: _STAGES.index(upto) + 1]:
+            if stage not in built:
+                steps[stage]()
+                built.add(stage)
+        return wh
 
 
 def _star(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -65,7 +75,7 @@ def star_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).read("staging", "sales_data")
+    return warehouse(spark, data_dir, "staging").read("staging", "sales_data")
 
 
 # --- Loading ----------------------------------------------------------------
@@ -85,7 +95,7 @@ def load_staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete lines kept out of the clean staging, with their reasons."""
-    return warehouse(spark, data_dir).read("staging", "quarantine")
+    return warehouse(spark, data_dir, "staging").read("staging", "quarantine")
 
 
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,23 +234,23 @@ def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_nds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).read("nds", "nds_sales")
+    return warehouse(spark, data_dir, "nds").read("nds", "nds_sales")
 
 
 def nds_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).read("nds", "nds_customers")
+    return warehouse(spark, data_dir, "nds").read("nds", "nds_customers")
 
 
 def nds_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).read("nds", "nds_products")
+    return warehouse(spark, data_dir, "nds").read("nds", "nds_products")
 
 
 def nds_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).read("nds", "nds_branches")
+    return warehouse(spark, data_dir, "nds").read("nds", "nds_branches")
 
 
 def nds_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).read("nds", "nds_dates")
+    return warehouse(spark, data_dir, "nds").read("nds", "nds_dates")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,14 +278,14 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, "nds")
     return unmatched(wh.read("staging", "sales_data"), wh.read("nds", "nds_sales"))
 
 
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checks on the normalized sales and append them to a copy of the given audit log."""
     wh = Warehouse(spark, scratch_path(spark, "audit-warehouse"))
-    built = warehouse(spark, data_dir)
+    built = warehouse(spark, data_dir, "nds")
     wh.replace_layer("nds", {"nds_sales": built.read("nds", "nds_sales")})
     wh.append_audit_rows(read_table(spark, data_dir, "audit_log"))
     return B.audit(wh)
