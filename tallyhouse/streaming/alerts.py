@@ -41,26 +41,35 @@ STATE_SCHEMA = T.StructType(
 )
 
 
+def _two_earliest(lines: list[tuple]) -> list[tuple]:
+    """The two earliest distinct (file, line) entries of (received, file, line) tuples."""
+    best: dict[tuple, tuple] = {}
+    for ts, f, n in lines:
+        ident = (f, int(n))
+        if ident not in best or ts < best[ident][0]:
+            best[ident] = (ts, f, int(n))
+    return sorted(best.values())[:2]
+
+
 def earliest_two(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge the invoice's new lines into its two earliest lines; emit when the pair changes."""
-    seen: list[tuple] = []
+    """Merge the invoice's new lines into its two earliest lines; emit when the pair changes.
+
+    Each Arrow chunk is folded into the running pair as it arrives, so memory
+    stays bounded by one chunk even when one invoice id has very many lines.
+    """
+    pair: list[tuple] = []
     if state.exists:
         received, files, lines = state.get
-        seen = list(zip(received, files, lines))
-    before = seen[:2]
+        pair = [(pd.Timestamp(t), f, int(n)) for t, f, n in zip(received, files, lines)]
+    before = [(f, n) for _, f, n in pair]
     for pdf in batches:
-        seen.extend(zip(pdf["received_at"], pdf["file_name"], pdf["line_no"]))
-    unique = {}
-    for r, f, n in seen:
-        ident = (f, int(n))
-        ts = pd.Timestamp(r)
-        if ident not in unique or ts < unique[ident][0]:
-            unique[ident] = (ts, f, int(n))
-    first_two = sorted(unique.values())[:2]
-    state.update(([t.to_pydatetime() for t, _, _ in first_two], [f for _, f, _ in first_two],
-                  [n for _, _, n in first_two]))
-    if len(first_two) == 2 and [(f, n) for _, f, n in first_two] != [(f, int(n)) for _, f, n in before]:
-        (_, f1, n1), (t2, f2, n2) = first_two
+        chunk = pdf.sort_values(["received_at", "file_name", "line_no"]).drop_duplicates(["file_name", "line_no"])
+        head = [(pd.Timestamp(t), f, int(n)) for t, f, n in
+                zip(chunk["received_at"].head(2), chunk["file_name"].head(2), chunk["line_no"].head(2))]
+        pair = _two_earliest(pair + head)
+    state.update(([t.to_pydatetime() for t, _, _ in pair], [f for _, f, _ in pair], [n for _, _, n in pair]))
+    if len(pair) == 2 and [(f, n) for _, f, n in pair] != before:
+        (_, f1, n1), (t2, f2, n2) = pair
         yield pd.DataFrame(
             {
                 "invoice_id": [key[0]],
