@@ -10,6 +10,38 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Month names as the dashboard labels them (Russian, nominative, capitalized), January first.
+MONTH_NAMES_RU = [
+    "Январь",
+    "Февраль",
+    "Март",
+    "Апрель",
+    "Май",
+    "Июнь",
+    "Июль",
+    "Август",
+    "Сентябрь",
+    "Октябрь",
+    "Ноябрь",
+    "Декабрь",
+]
+
+
+def alias_values(c: Column | str, aliases: dict) -> Column:
+    """Replace codes by display labels; codes without a label stay null."""
+    c = _col(c)
+    labelled = None
+    for code, label in aliases.items():
+        labelled = (F.when(c == F.lit(code), F.lit(label)) if labelled is None
+                    else labelled.when(c == F.lit(code), F.lit(label)))
+    return labelled if labelled is not None else F.lit(None).cast("string")
+
+
+def month_label(month: Column | str) -> Column:
+    """Dashboard label of a month number 1-12 ('Январь' for 1)."""
+    return alias_values(month, {i + 1: name for i, name in enumerate(MONTH_NAMES_RU)})
+
+
 def segment_label(gender: Column | str, customer_type: Column | str) -> Column:
     """'Female Member': gender, one space, customer type, text kept exactly."""
     return F.concat(_col(gender), F.lit(" "), _col(customer_type))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import week_no, week_start, weekday_no
-from tallyhouse.functions.display import collation_key, exact_mean_rounded, number_text, segment_label
+from tallyhouse.functions.display import collation_key, exact_mean_rounded, month_label, number_text, segment_label
 from tallyhouse.functions.parsing import time_hour
 from tallyhouse.operators.keys import surrogate_keys
 from tallyhouse.schemas import SUM_MONEY
@@ -157,6 +157,12 @@ def segment_labels(dim_customer: DataFrame) -> DataFrame:
     return dim_customer.select("customer_id", segment_label("gender", "customer_type").alias("label"))
 
 
+def month_labels(dim_date: DataFrame) -> DataFrame:
+    """(month, label) for every month with a sale, as the dashboard's month selector shows it."""
+    months = dim_date.select(F.col("month").cast("int").alias("month")).distinct()
+    return months.select("month", month_label("month").alias("label"))
+
+
 def formatted_measures(star: DataFrame) -> DataFrame:
     """Per product line: average rating with one decimal and summed quantity with two."""
     agg = star.groupBy("product_line").agg(

@@ -364,6 +364,10 @@ def segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.segment_labels(warehouse(spark, data_dir).read("dds", "dim_customer"))
 
 
+def month_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.month_labels(warehouse(spark, data_dir).read("dds", "dim_date"))
+
+
 def formatted_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.formatted_measures(_star(spark, data_dir, "product_line", "rating", "quantity"))
 

@@ -242,6 +242,10 @@ ORACLE_SQL: dict[str, str] = {
         "SELECT product_line, CAST(4 AS BIGINT) AS customer_id, CAST(sum(total) AS DECIMAL(20,2)) AS total_sales "
         "FROM star WHERE customer_id = 4 GROUP BY product_line"
     ),
+    "month_labels": _on_star(
+        """SELECT DISTINCT "month", ['Январь', 'Февраль', 'Март', 'Апрель', 'Май', 'Июнь', 'Июль', 'Август',
+             'Сентябрь', 'Октябрь', 'Ноябрь', 'Декабрь']["month"] AS label FROM dates"""
+    ),
     "segment_labels": _on_star("SELECT customer_id, gender || ' ' || customer_type AS label FROM customers"),
     "sale_date_buckets": _on_star(
         f"""SELECT invoice_id, "date", {_WEEK_NO} AS week_no,

@@ -36,6 +36,13 @@ class ExtractFileError(ValueError):
     """A delivered file does not have the 17 columns of the extract."""
 
 
+def rename_by_position(df: DataFrame, names: list[str] = EXTRACT_COLUMNS) -> DataFrame:
+    """Name columns by position, whatever they were called; any other column count fails."""
+    if len(df.columns) != len(names):
+        raise ExtractFileError(f"expected {len(names)} columns, got {len(df.columns)}")
+    return df.toDF(*names)
+
+
 def _field_count(line):
     # Commas outside double-quoted fields, plus one.
     unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "")

@@ -4,7 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import week_no, week_start, weekday_no
-from tallyhouse.functions.display import exact_mean_rounded, number_text, segment_label
+from tallyhouse.functions.display import alias_values, exact_mean_rounded, month_label, number_text, segment_label
 from tallyhouse.functions.parsing import (
     is_missing,
     parse_date,
@@ -76,3 +76,21 @@ def test_display_helpers(spark):
     assert [r["m"] for r in rows] == [Decimal("6.3"), Decimal("-0.1")]
     assert rows[0]["t"] == "1,234.5"
     assert [r["label"] for r in rows] == ["Female  Member", "Male Normal"]
+
+
+def test_month_and_code_labels(spark):
+    got = _one_column(spark, [1, 2, 3, 12, 13, None], month_label, "int")
+    assert got == ["Январь", "Февраль", "Март", "Декабрь", None, None]
+    got = _one_column(spark, [1, 4, 5], lambda c: alias_values(c, {1: "Female Member", 4: "Male Normal"}), "int")
+    assert got == ["Female Member", "Male Normal", None]
+
+
+def test_rename_by_position(spark):
+    import pytest
+
+    from tallyhouse.sources.extract import ExtractFileError, rename_by_position
+
+    df = spark.createDataFrame([("x", "y")], "a string, b string")
+    assert rename_by_position(df, ["first", "second"]).columns == ["first", "second"]
+    with pytest.raises(ExtractFileError):
+        rename_by_position(df)
