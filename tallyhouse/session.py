@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, skewed join partitions are split,
-# ANSI mode makes casts strict and time is never shifted by a zone.
+# ANSI mode makes casts strict, time is never shifted by a zone, and Spark
+# removes the checkpoint files of numbering steps once they are unreferenced.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
