@@ -2,8 +2,8 @@
 
 Two loaders share the same parsing:
 
-* ``strict_staging`` behaves like the original loader: incomplete rows are
-  dropped and any bad value or repeated invoice id fails the whole load.
+* ``strict_staging`` applies the strict rules: incomplete rows are dropped
+  and any bad value or repeated invoice id fails the whole load.
 * ``clean_staging`` never fails: rows that some warehouse layer would reject go
   to a quarantine with a reason, so everything staged passes every layer.
 """
@@ -154,7 +154,7 @@ def quarantine(extract: DataFrame) -> DataFrame:
 
 
 def strict_staging(extract: DataFrame) -> DataFrame:
-    """Staging as the original loader builds it; evaluating it fails on any bad value.
+    """Staging under the strict rules; evaluating it fails on any bad value.
 
     Rows with a missing cell are dropped.  Every kept row must parse and fit the
     staging text limits, or the job raises.  Invoice-id uniqueness needs the

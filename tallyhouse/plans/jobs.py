@@ -82,7 +82,7 @@ def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the extract exactly as the original loader: any bad value fails the job."""
+    """Stage the extract under the strict rules: any bad value fails the job."""
     wh = Warehouse(spark, scratch_path(spark, "strict-warehouse"))
     B.reset_warehouse(wh)
     return B.load_staging_strict(wh, read_deliveries(spark, data_dir))

@@ -128,7 +128,7 @@ def load_staging(wh: Warehouse, extract: DataFrame) -> dict[str, DataFrame]:
 
 
 def load_staging_strict(wh: Warehouse, extract: DataFrame) -> DataFrame:
-    """Stage the extract as the original loader does, or fail and stage nothing."""
+    """Stage the extract under the strict rules, or fail and stage nothing."""
     staged = strict_staging(extract)
     quarantined = wh.spark.createDataFrame([], checked_lines_schema(wh.spark))
     written = wh.replace_layer(

@@ -30,8 +30,8 @@ EXTRACT_COLUMNS = [
 DELIVERY_COLUMNS = ["file_name", "line_no", "received_at"]
 
 # Cell texts that count as a missing value (the default NA tokens of the pandas
-# CSV reader, which the original loader used).  Matched exactly and
-# case-sensitively; a single space is not missing.
+# CSV reader).  Matched exactly and case-sensitively; a single space is not
+# missing.
 MISSING_TOKENS = [
     "",
     "#N/A",
