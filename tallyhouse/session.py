@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, skewed join partitions are split,
-# ANSI mode makes casts strict, time is never shifted by a zone, and Spark
-# removes the checkpoint files of numbering steps once they are unreferenced.
+# ANSI mode makes casts strict, time is never shifted by a zone, Spark
+# removes the checkpoint files of numbering steps once they are unreferenced,
+# and streaming state (one entry per invoice id ever seen) lives in RocksDB on
+# the executors' disks instead of their heaps.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -19,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

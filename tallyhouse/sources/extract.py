@@ -49,23 +49,44 @@ def _field_count(line):
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 
+def _open(path: str):
+    """Open a file Spark listed (local, HDFS or object store) for reading."""
+    import pyarrow.fs as pafs
+
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = "file://" + path[len("file:"):]
+    fs, inner = pafs.FileSystem.from_uri(path)
+    return fs.open_input_stream(inner)
+
+
+def _first_lines(batches):
+    """(file, header) for each path: reads a file only up to its first line break."""
+    import pandas as pd
+
+    for pdf in batches:
+        headers = []
+        for path in pdf["path"]:
+            head = b""
+            with _open(path) as stream:
+                while b"\n" not in head:
+                    chunk = stream.read(65536)
+                    if not chunk:
+                        break
+                    head += chunk
+            headers.append(head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8", "replace"))
+        yield pd.DataFrame({"file": pdf["path"], "header": headers})
+
+
 def header_widths(spark: SparkSession, path: str) -> DataFrame:
-    """(file, columns) of each CSV file's header line, read in a distributed pass.
+    """(file, columns) of each CSV file's header line.
 
-    The header is the first line of the split that starts at byte 0 of its file.
+    Only the file listing is scanned (the binary-file source reads no content
+    when its content column is not selected); each task then reads its files
+    up to their first line break, so the check costs one small read per file.
     """
-    text = spark.read.text(path).select(
-        F.input_file_name().alias("file"),
-        F.input_file_block_start().alias("block_start"),
-        F.monotonically_increasing_id().alias("pos"),
-        "value",
-    )
-    first = (
-        text.where(F.col("block_start") == 0)
-        .groupBy("file")
-        .agg(F.min_by("value", "pos").alias("header"))
-    )
-    return first.select("file", _field_count(F.col("header")).alias("columns"))
+    files = spark.read.format("binaryFile").load(path).select("path")
+    headers = files.mapInPandas(_first_lines, "file string, header string")
+    return headers.select("file", _field_count(F.col("header")).alias("columns"))
 
 
 def read_sales_csv(spark: SparkSession, path: str, check_header: bool = True) -> DataFrame:
