@@ -103,26 +103,37 @@ def staged_columns(parsed: DataFrame, keep: list[str] | None = None) -> DataFram
     return parsed.select(*(keep or []), *staged)
 
 
-def checked_lines(extract: DataFrame) -> DataFrame:
-    """Complete distinct lines, parsed, with ``reason`` ('' when the line may be staged)."""
-    return check_lines(complete_rows(distinct_lines(extract)))
+# Buckets that spread the lines of one invoice id over several tasks.
+SALT_BUCKETS = 16
 
 
-def check_lines(complete: DataFrame) -> DataFrame:
-    """Parse complete distinct lines and give each its ``reason`` ('' when it may be staged).
+def checked_lines(extract: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Complete distinct lines, parsed, with ``reason`` ('' when the line may be staged).
 
     The reason lists every rule the line breaks under the limits of all
-    layers, including an invoice id shared by two or more complete lines.  The
-    shared ids come from a grouping with map-side counting, joined back to the
-    lines: adaptive execution broadcasts the (small) set of shared ids, or
-    splits a skewed partition if one id holds very many lines.
+    layers, including an invoice id shared by two or more complete lines.
+
+    The lines are shuffled once, on (invoice_id, salt) where the salt hashes
+    (file_name, line_no): copies of a line meet in one task, while the lines
+    of one invoice id spread over ``salt_buckets`` tasks, so even an id held
+    by a third of all lines is worked on in parallel.  Deduplication and the
+    line count per bucket then run inside those partitions; only one small
+    row per bucket is shuffled to total the counts per invoice id, and the
+    shared ids go back to the lines through a join on (invoice_id, salt) in
+    which the lines, already partitioned that way, do not move.
     """
+    complete = complete_rows(extract).withColumn(
+        "_salt", F.pmod(F.xxhash64("file_name", "line_no"), F.lit(salt_buckets)).cast("int")
+    )
+    lines = complete.repartition("invoice_id", "_salt").distinct()
+    per_bucket = lines.groupBy("invoice_id", "_salt").agg(F.count(F.lit(1)).alias("_n"))
     shared = (
-        complete.groupBy("invoice_id")
-        .agg(F.count(F.lit(1)).alias("_lines"))
+        per_bucket.groupBy("invoice_id")
+        .agg(F.sum("_n").alias("_lines"))
         .where(F.col("_lines") > 1)
+        .select("invoice_id", "_lines", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"))
     )
-    parsed = with_parsed(complete).join(shared, "invoice_id", "left")
+    parsed = with_parsed(lines).join(shared, ["invoice_id", "_salt"], "left").drop("_salt")
     reasons = line_problems(LAYERS, check_measures=True) + [
         F.when(
             F.col("_lines").isNotNull(),

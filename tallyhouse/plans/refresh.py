@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.operators.cleaning import check_lines, complete_rows, staged_columns, strict_staging
+from tallyhouse.operators.cleaning import checked_lines, staged_columns, strict_staging
 from tallyhouse.operators.keys import ConstraintViolation, key_violations, orphan_rows, require_empty
 from tallyhouse.operators.normalize import normalize
 from tallyhouse.operators.quality import log_rows, quality_report
@@ -25,7 +25,6 @@ from tallyhouse.schemas import (
     WAREHOUSE_SCHEMAS,
     extract_text_schema,
 )
-from tallyhouse.sources.extract import distinct_lines
 from tallyhouse.sources.store import Warehouse
 
 NDS_ENTITIES = {
@@ -111,12 +110,11 @@ def load_staging(wh: Warehouse, extract: DataFrame) -> dict[str, DataFrame]:
     """Stage every line that all layers accept; quarantine the other complete lines.
 
     The checked lines are kept (memory, then disk) while they feed both the
-    staging and the quarantine, so the delivery is scanned, deduplicated and
-    parsed once; inside that pass the shared-id count reuses the
-    deduplication's shuffle.  A lost executor only costs recomputing its part
-    from the lineage.
+    staging and the quarantine, so the delivery is scanned, shuffled and
+    parsed once.  A lost executor only costs recomputing its part from the
+    lineage.
     """
-    checked = check_lines(complete_rows(distinct_lines(extract))).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = checked_lines(extract).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         staged = staged_columns(checked.where(F.col("reason") == ""))
         quarantined = checked.where(F.col("reason") != "").select(*DELIVERY_COLUMNS, *EXTRACT_COLUMNS, "reason")
