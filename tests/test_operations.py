@@ -95,3 +95,21 @@ def test_extend_products_keeps_ids_and_numbers_new_ones_after_the_largest(spark)
     assert got == [(3, "Books", Decimal("10.10"), False), (9, "Games", Decimal("20.00"), False),
                    (10, "Art", Decimal("1.00"), True), (11, "Books", Decimal("12.35"), True)]
     assert extend_products(known, staging).where(F.col("is_new")).count() == 2
+
+
+def test_resume_loads_only_files_without_a_success(spark, tmp_path):
+    from tallyhouse.plans.ledger import load_pending_files
+
+    lines = deliveries(spark, [sale(invoice_id="a1"), sale(invoice_id="a2")], file_name="done").unionByName(
+        deliveries(spark, [sale(invoice_id="b1")], file_name="failed")).unionByName(
+        deliveries(spark, [sale(invoice_id="c1")], file_name="never"))
+    runs = spark.createDataFrame(
+        [(1, "done", 1, "SUCCESS", _t(1), _t(1, 1), None), (2, "failed", 1, "FAILED", _t(2), _t(2, 1), "boom")],
+        RUNS_SCHEMA,
+    )
+    out = load_pending_files(spark, runs, lines, str(tmp_path))
+    assert sorted(r["file_name"] for r in out["pending"].collect()) == ["failed", "never"]
+    assert sorted(r["invoice_id"] for r in out["staging"].collect()) == ["b1", "c1"]
+    ledger = sorted((r["run_id"], r["file_name"], r["attempt"], r["status"]) for r in out["file_runs"].collect())
+    assert ledger == [(1, "done", 1, "SUCCESS"), (2, "failed", 1, "FAILED"), (3, "failed", 2, "SUCCESS"),
+                      (4, "never", 1, "SUCCESS")]
