@@ -93,9 +93,10 @@ def read_sales_csv(spark: SparkSession, path: str, check_header: bool = True) ->
     """Read comma-separated extract files with a fixed all-text schema.
 
     Columns are bound by position whatever the header says; empty fields and
-    the missing-value tokens become null and all other text is kept exactly.  A
-    short line is padded with nulls.  A file whose header does not have 17
-    columns fails the read.
+    the missing-value tokens become null and all other text is kept exactly.
+    A short line is padded with nulls (and so later dropped as incomplete); a
+    line with more than 17 fields fails the read instead of losing its extra
+    fields.  A file whose header does not have 17 columns fails the read.
     """
     if check_header:
         bad = header_widths(spark, path).where(F.col("columns") != len(EXTRACT_COLUMNS))
@@ -103,10 +104,12 @@ def read_sales_csv(spark: SparkSession, path: str, check_header: bool = True) ->
         if offending:
             names = ", ".join(f"{r['file']} ({r['columns']} columns)" for r in offending)
             raise ExtractFileError(f"header must have {len(EXTRACT_COLUMNS)} columns: {names}")
+    schema = extract_text_schema().add("_corrupt_record", "string")
     raw = (
-        spark.read.schema(extract_text_schema())
+        spark.read.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", False)
@@ -115,4 +118,8 @@ def read_sales_csv(spark: SparkSession, path: str, check_header: bool = True) ->
         .option("enforceSchema", True)
         .csv(path)
     )
-    return raw.select(*[null_if_missing(F.col(c)).alias(c) for c in EXTRACT_COLUMNS])
+    too_long = F.col("_corrupt_record").isNotNull() & (_field_count(F.col("_corrupt_record")) > len(EXTRACT_COLUMNS))
+    message = F.concat(F.lit(f"line with more than {len(EXTRACT_COLUMNS)} fields: "), F.col("_corrupt_record"))
+    first, *rest = EXTRACT_COLUMNS
+    guarded = F.when(too_long, F.raise_error(message)).otherwise(null_if_missing(F.col(first)))
+    return raw.select(guarded.alias(first), *[null_if_missing(F.col(c)).alias(c) for c in rest])

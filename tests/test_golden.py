@@ -121,3 +121,15 @@ def test_second_run_gives_equal_tables(spark, tmp_path):
         counts.append(sorted(tuple(r) for r in report.collect()))
     assert counts[0] == counts[1]
     assert dict(counts[0])["fact_sales"] == 7 and dict(counts[0])["data_quality_log"] == 3
+
+
+def test_csv_reader_pads_short_lines_and_rejects_long_ones(spark, tmp_path):
+    header = ",".join(f"h{i}" for i in range(17))
+    short = tmp_path / "short_line.csv"
+    short.write_text(header + "\nX-1,A,Alden\n")
+    row = read_sales_csv(spark, str(short)).collect()[0]
+    assert row["invoice_id"] == "X-1" and row["city"] == "Alden" and row["rating"] is None
+    long = tmp_path / "long_line.csv"
+    long.write_text(header + "\n" + ",".join(str(i) for i in range(18)) + "\n")
+    with pytest.raises(Exception, match="more than 17 fields"):
+        read_sales_csv(spark, str(long)).collect()
