@@ -9,6 +9,7 @@ is approximate, learned or depends on the run time have no statement.
 
 from __future__ import annotations
 
+from tallyhouse.operators.quality import CHECK_DESCRIPTIONS, DUPLICATE_CHECK, NEGATIVE_CHECK, NULL_CHECK
 from tallyhouse.schemas import EXTRACT_COLUMNS, MEASURE_TYPES, MISSING_TOKENS, TEXT_LIMITS
 
 _TOKENS = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
@@ -197,6 +198,17 @@ ORACLE_SQL: dict[str, str] = {
         "WHERE invoice_id NOT IN (SELECT invoice_id FROM nds_sales)"
     ),
     "fact_orphan_check": _on_star("SELECT invoice_id, product_id FROM fact_sales WHERE product_id % 50 = 0"),
+    "quality_audit": _on_star(
+        f"""SELECT CAST((SELECT coalesce(max(check_id), 0) FROM audit_log) + k AS BIGINT) AS check_id, check_name,
+             check_description, CASE WHEN row_count > 0 THEN 'FAIL' ELSE 'PASS' END AS check_result,
+             CAST(row_count AS BIGINT) AS row_count FROM (
+           SELECT 1 AS k, '{NULL_CHECK}' AS check_name, '{CHECK_DESCRIPTIONS[NULL_CHECK]}' AS check_description,
+             count(*) FILTER (WHERE invoice_id IS NULL) AS row_count FROM nds_sales
+           UNION ALL SELECT 2, '{DUPLICATE_CHECK}', '{CHECK_DESCRIPTIONS[DUPLICATE_CHECK]}',
+             (SELECT count(*) FROM (SELECT invoice_id FROM nds_sales GROUP BY invoice_id HAVING count(*) > 1))
+           UNION ALL SELECT 3, '{NEGATIVE_CHECK}', '{CHECK_DESCRIPTIONS[NEGATIVE_CHECK]}',
+             count(*) FILTER (WHERE total < 0) FROM nds_sales)"""
+    ),
     "layer_reconciliation": _on_star(
         """SELECT 'staging' AS layer, count(*) AS rows,
              CAST(coalesce(sum(CAST(total AS DECIMAL(10,2))), 0) AS DECIMAL(20,2)) AS total_cents,
