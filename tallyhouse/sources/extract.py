@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import null_if_missing
 from tallyhouse.schemas import DELIVERY_COLUMNS, EXTRACT_COLUMNS, extract_text_schema
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DELIVERY_TABLES = ("extract_rows", "correction_rows")
 
 

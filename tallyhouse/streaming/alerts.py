@@ -10,9 +10,12 @@ alert, also across restarts from the checkpoint.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +25,10 @@ from tallyhouse.functions.parsing import missing_count
 from tallyhouse.schemas import EXTRACT_COLUMNS
 from tallyhouse.streaming.changelog import latest, read_log, write_batch
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("invoice_id", T.StringType()),
