@@ -20,6 +20,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded_side(df: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """``df``, a saved table of ids, marked for broadcast if it has at most ``most`` rows; beyond that joins shuffle."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the third of the documents whose labels are never learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import saved
+from tallyhouse.llm.common import bounded_side, saved
 from tallyhouse.llm.words import mix, shingles, word_hashes
 from tallyhouse.session import shuffle_partitions
 
@@ -184,10 +184,10 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     keyed = profiles.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
     first = keyed.groupBy("set_key").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
     classes = saved(first.select("set_key", F.col("first.doc_id").alias("id"), F.col("first.signature").alias("signature")), "classes")
-    alike = percent / 100 - 0.14  # 96 values stray by 0.04 on average
+    alike = percent / 100 - 0.2  # five times what the estimate from 96 values strays by
     sets = classes.select("id", F.col("id").alias("group"), "signature")
     closest = saved(neighbours(sets, alike, apart=False), "closest")
-    involved = closest.select(F.col("a").alias("id")).union(closest.select("b")).distinct()
+    involved = bounded_side(saved(closest.select(F.col("a").alias("id")).union(closest.select("b")).distinct(), "involved"))
     texts = saved(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(involved, "id"), "texts")
     links = saved(confirm(closest, texts, k, percent), "confirmed")
     grouped = saved(connected(links), "groups")
