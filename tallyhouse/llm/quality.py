@@ -91,7 +91,7 @@ def co_train(
     return models
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> QualityModel | None:
+def train_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> QualityModel | None:
     """Fit on up to ``per_label`` documents of each label and as many unlabelled ones; None without two labels.
 
     ``labels`` is (doc_id, quality), 1 for pages worth keeping.

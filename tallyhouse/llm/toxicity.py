@@ -86,17 +86,18 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, feature, value / norm[word]
 
 
-def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
-    """Kernel values of each word with each landmark."""
-    dense = np.zeros((FEATURES, len(landmarks)), np.float32)
-    mark, feature, value = subsequences(landmarks)
-    dense[feature, mark] = value
+def kernel(words: list[str], landmarks: list[str], group: int = 50) -> np.ndarray:
+    """Kernel values of each word with each landmark, computed for ``group`` landmarks at a time to save memory."""
     out = np.zeros((len(words), len(landmarks)))
-    for at in range(0, len(words), 256):
-        part = words[at : at + 256]
-        word, feature, value = subsequences(part)
-        starts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-        out[at + word[starts]] = np.add.reduceat(value[:, None] * dense[feature], starts, axis=0)
+    for first in range(0, len(landmarks), group):
+        own = landmarks[first : first + group]
+        dense = np.zeros((FEATURES, len(own)), np.float32)
+        mark, feature, value = subsequences(own)
+        dense[feature, mark] = value
+        for at in range(0, len(words), 256):
+            word, feature, value = subsequences(words[at : at + 256])
+            starts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+            out[at + word[starts], first : first + group] = np.add.reduceat(value[:, None] * dense[feature], starts, axis=0)
     return out
 
 
@@ -183,7 +184,7 @@ def fit_toxicity(label: np.ndarray, words: list[list[str]], weight: np.ndarray,
     return ToxicityModel(weights.astype(np.float32), float(w[-1]), fit_logistic(features, label[held].astype(float), 0.05, weight[held]))
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 2500) -> ToxicityModel | None:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> ToxicityModel | None:
     """Fit on up to ``per_label`` documents of each label; None if one of the labels is missing.
 
     ``labels`` is (doc_id, toxic), 1 for toxic documents.
@@ -196,13 +197,15 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 25
         return pd.Series([sorted(set(text_words(t))) if t else [] for t in texts])
 
     sample = sample_by_label(docs.select("doc_id", "text"), known, per_label).orderBy("doc_id")
-    seen = sample.select("label", distinct_words("text").alias("words")).toPandas()
-    label = seen["label"].to_numpy()
+    rows = sample.select("label", distinct_words("text").alias("words")).toLocalIterator()
+    known_words: dict[str, str] = {}  # one object for each distinct word
+    seen = [(row[0], [known_words.setdefault(w, w) for w in row[1]]) for row in rows]
+    label = np.array([row[0] for row in seen], int)
     if min((label == 0).sum(), (label == 1).sum()) < 3:
         return None
     # Weights undo the equal sampling of rare and common labels.
     weight = np.array([totals[k] / (label == k).sum() for k in (0, 1)])[label]
-    return fit_toxicity(label, [list(w) for w in seen["words"]], weight / weight.mean())
+    return fit_toxicity(label, [row[1] for row in seen], weight / weight.mean())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, name: str = "toxicity") -> DataFrame:
