@@ -57,7 +57,7 @@ def exact_mean_rounded(total: Column | str, count: Column | str, decimals: int)
     scale = 10**decimals
     units = (_col(total) * F.lit(scale)).cast("decimal(38,0)")
     n = _col(count).cast("decimal(38,0)")
-    magnitude = F.floor((F.abs(units) * 2 + n) / (n * 2))
+    magnitude = F.call_function("div", F.abs(units) * 2 + n, F.when(n > 0, n * 2)).cast("decimal(20,0)")
     rounded = F.when(units < 0, -magnitude).otherwise(magnitude)
     return F.when(n > 0, (rounded / F.lit(scale)).cast(f"decimal(38,{decimals})"))
 

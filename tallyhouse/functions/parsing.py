@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schemas import MISSING_TOKENS, RAW_NUMBER, WEEKDAY_NAMES
 
-_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})$"
+_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+_TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})\z"
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 

@@ -2,8 +2,8 @@
 
 Two loaders share the same parsing:
 
-* ``strict_staging`` applies the strict rules: incomplete rows are dropped
-  and any bad value or repeated invoice id fails the whole load.
+* The strict rules drop incomplete rows and stage the others only if none of
+  them has a fault; ``value_faults`` and ``invoice_faults`` list the faults.
 * ``clean_staging`` never fails: rows that some warehouse layer would reject go
   to a quarantine with a reason, so everything staged passes every layer.
 """
@@ -44,10 +44,8 @@ def complete_rows(lines: DataFrame) -> DataFrame:
 
 def incomplete_lines(lines: DataFrame) -> DataFrame:
     """Distinct delivered lines the loader drops: (file_name, line_no, missing_cells)."""
-    counted = distinct_lines(lines).select(
-        "file_name", "line_no", missing_count(EXTRACT_COLUMNS).cast("int").alias("missing_cells")
-    )
-    return counted.where(F.col("missing_cells") > 0)
+    counted = lines.select("file_name", "line_no", missing_count(EXTRACT_COLUMNS).cast("int").alias("missing_cells"))
+    return distinct_lines(counted.where(F.col("missing_cells") > 0))
 
 
 def with_parsed(rows: DataFrame) -> DataFrame:
@@ -164,15 +162,34 @@ def quarantine(extract: DataFrame) -> DataFrame:
     return bad.select(*DELIVERY_COLUMNS, *EXTRACT_COLUMNS, "reason")
 
 
-def strict_staging(extract: DataFrame) -> DataFrame:
-    """Staging under the strict rules; evaluating it fails on any bad value.
+def value_faults(rows: DataFrame) -> DataFrame:
+    """Cells of complete rows that the strict rules refuse: (file_name, line_no, column_name, fault).
 
-    Rows with a missing cell are dropped.  Every kept row must parse and fit the
-    staging text limits, or the job raises.  Invoice-id uniqueness needs the
-    whole table and is checked by the writer (see ``key_violations``).
+    A date, time or number is 'unreadable', a text wider than the staging
+    table allows is 'too long'.
     """
-    parsed = with_parsed(complete_rows(extract))
-    reason = F.concat_ws("; ", *line_problems(("staging",), check_measures=False))
-    message = F.concat(F.lit("extract line rejected ("), reason, F.lit("): "), F.col("invoice_id"))
-    guarded = parsed.withColumn("_p_date", F.when(reason != "", F.raise_error(message)).otherwise(F.col("_p_date")))
-    return staged_columns(guarded)
+    parsed = with_parsed(rows)
+
+    def fault(bad: Column, column: str, kind: str) -> Column:
+        return F.when(bad, F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("fault")))
+
+    typed = ["date", "time", "quantity", *DECIMAL_COLUMNS]
+    found = [fault(F.col(f"_p_{c}").isNull(), c, "unreadable") for c in typed]
+    found += [fault(F.length(c) > layer_limit(c, ("staging",)), c, "too long") for c in _TEXT_COLUMNS]
+    return parsed.select("file_name", "line_no", F.inline(F.array_compact(F.array(*found))))
+
+
+def invoice_faults(rows: DataFrame, ids: DataFrame, fault: str) -> DataFrame:
+    """The rows whose invoice_id is among ``ids``, as faults of that column."""
+    found = rows.select("file_name", "line_no", "invoice_id").join(ids.select("invoice_id"), "invoice_id", "left_semi")
+    return found.select("file_name", "line_no", F.lit("invoice_id").alias("column_name"), F.lit(fault).alias("fault"))
+
+
+def repeated_ids(rows: DataFrame) -> DataFrame:
+    """Invoice ids that two or more rows carry."""
+    return rows.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+
+
+def staged_rows(rows: DataFrame) -> DataFrame:
+    """Complete rows without faults as staging rows."""
+    return staged_columns(with_parsed(rows))

@@ -138,7 +138,7 @@ def branch_mix(star: DataFrame) -> DataFrame:
     """Each branch's share of sales value per product line, as one row per (branch, line)."""
     by_line = star.groupBy("branch_code", "city", "product_line").agg(F.sum("total").cast("double").alias("value"))
     w = Window.partitionBy("branch_code", "city")
-    return by_line.withColumn("share", F.col("value") / F.sum("value").over(w))
+    return by_line.withColumn("share", F.try_divide(F.col("value"), F.sum("value").over(w)))
 
 
 def cluster_branches(mix: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:

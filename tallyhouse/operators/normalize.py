@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import conform_decimal, conform_text, surrogate_keys
@@ -23,21 +23,26 @@ PRODUCT_KEY = ["product_line", "unit_price"]
 BRANCH_KEY = ["branch_code", "city"]
 
 
+def _fitted(column: str) -> Column:
+    """The column, failing the job where a text is wider than the normalized layer allows."""
+    return conform_text(column, column, layer_limit(column, ("nds",))).alias(column)
+
+
 def nds_customers(staging: DataFrame) -> DataFrame:
-    segments = staging.select("customer_type", "gender").distinct()
+    segments = staging.select(_fitted("customer_type"), _fitted("gender")).distinct()
     return surrogate_keys(segments, "customer_id", CUSTOMER_ORDER).select("customer_id", "customer_type", "gender")
 
 
 def nds_products(staging: DataFrame) -> DataFrame:
     """Distinct (product_line, price rounded to cents); two prices that round alike are one product."""
     products = staging.select(
-        "product_line", conform_decimal("unit_price", "unit_price", *MEASURE_TYPES["unit_price"]).alias("unit_price")
+        _fitted("product_line"), conform_decimal("unit_price", "unit_price", *MEASURE_TYPES["unit_price"]).alias("unit_price")
     ).distinct()
     return surrogate_keys(products, "product_id", PRODUCT_KEY).select("product_id", *PRODUCT_KEY)
 
 
 def nds_branches(staging: DataFrame) -> DataFrame:
-    branches = staging.select(F.col("branch").alias("branch_code"), "city").distinct()
+    branches = staging.select(_fitted("branch").alias("branch_code"), _fitted("city")).distinct()
     return surrogate_keys(branches, "branch_id", BRANCH_KEY).select("branch_id", *BRANCH_KEY)
 
 
@@ -114,8 +119,8 @@ def normalize(staging: DataFrame) -> dict[str, DataFrame]:
     return {**entities, "nds_sales": sales}
 
 
-def unmatched_sales(staging: DataFrame, sales: DataFrame) -> DataFrame:
-    """Staged sales missing from the normalized sales: (invoice_id, product_line, unit_price)."""
-    return staging.join(sales.select("invoice_id"), "invoice_id", "left_anti").select(
-        "invoice_id", "product_line", "unit_price"
+def unmatched_sales(staging: DataFrame, products: DataFrame) -> DataFrame:
+    """Staged sales that match no product, so that the normalized sales lack them: (invoice_id, product_line, unit_price)."""
+    return staging.select("invoice_id", *PRODUCT_KEY).join(products.select(*PRODUCT_KEY), PRODUCT_KEY, "left_anti").select(
+        "invoice_id", *PRODUCT_KEY
     )

@@ -1,7 +1,7 @@
 """Runnable jobs over a data folder: each takes (spark, data_dir) and returns a DataFrame.
 
 ``data_dir`` holds the delivery tables as ``<name>.parquet``.  Jobs that read
-the warehouse share one build per session and data folder: the first job that
+the warehouse share one build per session and state of the data folder: the first job that
 needs a layer builds it (clean staging, normalized layer, star) into the
 session's scratch folder, and later jobs read the stored tables, as reports
 read a warehouse.
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_date, parse_time, round_to, weekday_name
 from tallyhouse.operators import reports as R
-from tallyhouse.operators.cleaning import complete_rows, incomplete_lines, strict_staging, with_parsed
-from tallyhouse.operators.keys import require_empty
+from tallyhouse.operators.cleaning import complete_rows, incomplete_lines, with_parsed
 from tallyhouse.operators.normalize import unmatched_sales as unmatched
 from tallyhouse.operators.quality import (
     DUPLICATE_CHECK,
     NEGATIVE_CHECK,
     NULL_CHECK,
     audit_trend as audit_trend_report,
+    count_check,
     quality_report,
     raw_total,
     single_check,
@@ -32,26 +32,28 @@ from tallyhouse.operators.quality import (
 from tallyhouse.plans import refresh as B
 from tallyhouse.schemas import EXTRACT_COLUMNS, LAYERS, MEASURE_TYPES, TEXT_LIMITS
 from tallyhouse.session import scratch_path
-from tallyhouse.sources.extract import distinct_lines, read_deliveries, read_table
+from tallyhouse.sources.extract import bind_by_position, distinct_lines, read_deliveries, read_table, table_state
 from tallyhouse.sources.jdbc import staging_roundtrip
 from tallyhouse.sources.store import Warehouse
 
 _LOCK = threading.Lock()
-_BUILDS: dict[tuple[str, str], tuple[Warehouse, set[str]]] = {}
+_BUILDS: dict[tuple[str, str], tuple[str, Warehouse, set[str]]] = {}
 _STAGES = ("staging", "nds", "dds")
 
 
 def warehouse(spark: SparkSession, data_dir: str, upto: str = "dds") -> Warehouse:
     """The session's warehouse built from ``data_dir`` up to layer ``upto``.
 
-    Layers are built on first use and kept for the rest of the session, so a
-    job reading only the staging never waits for the star.
+    Layers are built on first use and shared by later jobs, so a job reading
+    only the staging never waits for the star.  Once the delivery files have
+    changed, the next job builds anew.
     """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     with _LOCK:
-        if key not in _BUILDS:
-            _BUILDS[key] = (Warehouse(spark, scratch_path(spark, "warehouse")), set())
-        wh, built = _BUILDS[key]
+        state = table_state(spark, data_dir, "extract_rows")
+        if key not in _BUILDS or _BUILDS[key][0] != state:
+            _BUILDS[key] = (state, Warehouse(spark, scratch_path(spark, "warehouse")), set())
+        _, wh, built = _BUILDS[key]
         steps = {
             "staging": lambda: B.load_staging(wh, read_deliveries(spark, data_dir)),
             "nds": lambda: B.normalize_layer(wh),
@@ -82,10 +84,10 @@ def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the extract under the strict rules: any bad value fails the job."""
+    """Stage the extract under the strict rules and list its faults; with any fault nothing is staged."""
     wh = Warehouse(spark, scratch_path(spark, "strict-warehouse"))
     B.reset_warehouse(wh)
-    return B.load_staging_strict(wh, read_deliveries(spark, data_dir))
+    return B.load_staging_strict(wh, bind_by_position(read_table(spark, data_dir, "extract_rows")))
 
 
 def load_staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,24 +117,17 @@ def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the correction deliveries to a copy of the clean staging, refusing any id clash."""
+    """Append the correction deliveries to a clean staging as a whole, or list the faults that forbid it."""
     wh = Warehouse(spark, scratch_path(spark, "append-warehouse"))
-    wh.replace_layer("staging", {"sales_data": _staging(spark, data_dir)})
-    return append_to_staging(wh, read_deliveries(spark, data_dir, "correction_rows"))
-
-
-def append_to_staging(wh: Warehouse, delivery: DataFrame) -> DataFrame:
-    """Append a strictly cleaned delivery; the staging is unchanged if any invoice id clashes."""
-    staged = wh.read("staging", "sales_data")
-    new = strict_staging(distinct_lines(delivery))
-    clashes = new.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    require_empty(clashes, "invoice ids repeated within the delivery")
-    require_empty(new.join(staged.select("invoice_id"), "invoice_id", "left_semi").select("invoice_id"),
-                  "invoice ids already staged")
-    written = wh.replace_layer(
-        "staging", {"sales_data": staged.unionByName(new)}, validate=B._check_staging
-    )
-    return written["sales_data"]
+    B.load_staging(wh, read_deliveries(spark, data_dir))
+    return B.append_strict(wh, bind_by_position(read_table(spark, data_dir, "correction_rows")))
+
+
+def append_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of the correction deliveries that the clean staging lacks, appended to a staging of their own."""
+    wh = Warehouse(spark, scratch_path(spark, "append-warehouse"))
+    B.load_staging(wh, read_deliveries(spark, data_dir))
+    return B.append_new_sales(wh, read_deliveries(spark, data_dir, "correction_rows"))
 
 
 def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +147,7 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = distinct_lines(read_deliveries(spark, data_dir))
+    lines = distinct_lines(read_deliveries(spark, data_dir).select("file_name", "line_no", "date"))
     d = parse_date("date")
     return lines.select(
         "file_name",
@@ -167,7 +162,7 @@ def parse_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_sale_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = distinct_lines(read_deliveries(spark, data_dir))
+    lines = distinct_lines(read_deliveries(spark, data_dir).select("file_name", "line_no", "time"))
     return lines.select("file_name", "line_no", "time", parse_time("time").alias("sale_time"))
 
 
@@ -177,7 +172,7 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of a complete line that a layer rejects for length or size, with the first such layer."""
-    parsed = with_parsed(complete_rows(distinct_lines(read_deliveries(spark, data_dir))))
+    parsed = with_parsed(complete_rows(read_deliveries(spark, data_dir)))
     found = []
     for c, limits in TEXT_LIMITS.items():
         first = F.lit(None).cast("string")
@@ -191,7 +186,7 @@ def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
                             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"),
                                      F.lit("nds").alias("first_layer"))))
     exploded = parsed.select("file_name", "line_no", F.explode(F.array_compact(F.array(*found))).alias("v"))
-    return exploded.select("file_name", "line_no", "v.column_name", "v.value", "v.first_layer")
+    return distinct_lines(exploded.select("file_name", "line_no", "v.column_name", "v.value", "v.first_layer"))
 
 
 def invoice_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +209,7 @@ def _extract_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_invoice_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return single_check(_extract_report(spark, data_dir), NULL_CHECK)
+    return count_check(read_table(spark, data_dir, "extract_rows"), NULL_CHECK, F.col("invoice_id").isNull())
 
 
 def duplicate_invoice_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +217,7 @@ def duplicate_invoice_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return single_check(_extract_report(spark, data_dir), NEGATIVE_CHECK)
+    return count_check(read_table(spark, data_dir, "extract_rows"), NEGATIVE_CHECK, raw_total("total") < 0)
 
 
 def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,16 +274,14 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir, "nds")
-    return unmatched(wh.read("staging", "sales_data"), wh.read("nds", "nds_sales"))
+    return unmatched(wh.read("staging", "sales_data"), wh.read("nds", "nds_products"))
 
 
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checks on the normalized sales and append them to a copy of the given audit log."""
     wh = Warehouse(spark, scratch_path(spark, "audit-warehouse"))
-    built = warehouse(spark, data_dir, "nds")
-    wh.replace_layer("nds", {"nds_sales": built.read("nds", "nds_sales")})
     wh.append_audit_rows(read_table(spark, data_dir, "audit_log"))
-    return B.audit(wh)
+    return B.audit(wh, warehouse(spark, data_dir, "nds").read("nds", "nds_sales"))
 
 
 def audit_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.operators.cleaning import checked_lines, staged_columns, strict_staging
+from tallyhouse.functions.parsing import missing_count
+from tallyhouse.operators.cleaning import (
+    checked_lines,
+    complete_rows,
+    invoice_faults,
+    repeated_ids,
+    staged_columns,
+    staged_rows,
+    value_faults,
+)
 from tallyhouse.operators.keys import ConstraintViolation, key_violations, orphan_rows, require_empty
 from tallyhouse.operators.normalize import normalize
 from tallyhouse.operators.quality import log_rows, quality_report
@@ -25,6 +34,8 @@ from tallyhouse.schemas import (
     WAREHOUSE_SCHEMAS,
     extract_text_schema,
 )
+from tallyhouse.session import scratch_path
+from tallyhouse.sources.extract import distinct_lines
 from tallyhouse.sources.store import Warehouse
 
 NDS_ENTITIES = {
@@ -125,14 +136,58 @@ def load_staging(wh: Warehouse, extract: DataFrame) -> dict[str, DataFrame]:
         checked.unpersist()
 
 
+def _stored(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(wh.spark, name)
+    df.write.parquet(path)
+    return wh.spark.read.parquet(path)
+
+
 def load_staging_strict(wh: Warehouse, extract: DataFrame) -> DataFrame:
-    """Stage the extract under the strict rules, or fail and stage nothing."""
-    staged = strict_staging(extract)
-    quarantined = wh.spark.createDataFrame([], checked_lines_schema(wh.spark))
-    written = wh.replace_layer(
-        "staging", {"sales_data": staged, "quarantine": quarantined}, validate=_check_staging
-    )
-    return written["sales_data"]
+    """Stage all complete rows if none has a fault, else nothing; returns the faults.
+
+    (file_name, line_no, column_name, fault); rows delivered twice repeat their
+    invoice id.
+    """
+    rows = complete_rows(extract)
+    found = value_faults(rows).unionByName(invoice_faults(rows, repeated_ids(rows), "repeated"))
+    faults = _stored(wh, found.distinct(), "faults")
+    if faults.isEmpty():
+        quarantined = wh.spark.createDataFrame([], checked_lines_schema(wh.spark))
+        wh.replace_layer("staging", {"sales_data": staged_rows(rows), "quarantine": quarantined}, validate=_check_staging)
+    return faults
+
+
+def append_strict(wh: Warehouse, delivery: DataFrame) -> DataFrame:
+    """Append all complete lines of a later delivery if none has a fault, else nothing; returns the faults.
+
+    Besides the faults of a strict load, an invoice id may be 'already staged'.
+    """
+    rows = distinct_lines(complete_rows(delivery))
+    found = value_faults(rows).unionByName(invoice_faults(rows, repeated_ids(rows), "repeated"))
+    known = invoice_faults(rows, wh.read("staging", "sales_data"), "already staged")
+    faults = _stored(wh, found.unionByName(known).distinct(), "faults")
+    if faults.isEmpty():
+        wh.append("staging", {"sales_data": staged_rows(rows)})
+    return faults
+
+
+def append_new_sales(wh: Warehouse, delivery: DataFrame) -> DataFrame:
+    """Append the valid sales of a later delivery that staging does not hold yet; returns them.
+
+    Every other line goes to the quarantine with each reason: missing cells,
+    the rules of the clean staging, or an invoice id that is already staged.
+    Only new rows are written.
+    """
+    checked = checked_lines(delivery)
+    staged = wh.read("staging", "sales_data").select("invoice_id").withColumn("_staged", F.lit("invoice_id already staged"))
+    judged = checked.join(staged, "invoice_id", "left")
+    reason = F.concat_ws("; ", F.when(F.col("reason") != "", F.col("reason")), F.col("_staged"))
+    judged = _stored(wh, judged.withColumn("reason", reason), "judged")
+    new = _stored(wh, staged_columns(judged.where("reason = ''")), "new-sales")
+    refused = judged.where("reason <> ''").select(*DELIVERY_COLUMNS, *EXTRACT_COLUMNS, "reason")
+    incomplete = distinct_lines(delivery.where(missing_count(EXTRACT_COLUMNS) > 0)).withColumn("reason", F.lit("missing cells"))
+    wh.append("staging", {"sales_data": new, "quarantine": refused.unionByName(incomplete.select(*refused.columns))})
+    return new
 
 
 def normalize_layer(wh: Warehouse) -> dict[str, DataFrame]:
@@ -140,9 +195,9 @@ def normalize_layer(wh: Warehouse) -> dict[str, DataFrame]:
     return wh.replace_layer("nds", nds, validate=_check_entities(NDS_ENTITIES, "nds_sales"))
 
 
-def audit(wh: Warehouse) -> DataFrame:
-    """Run the three checks on the normalized sales and append them to the audit log."""
-    report = quality_report(wh.read("nds", "nds_sales"))
+def audit(wh: Warehouse, sales: DataFrame | None = None) -> DataFrame:
+    """Run the three checks on the normalized sales (those of ``wh`` by default) and append them to its audit log."""
+    report = quality_report(wh.read("nds", "nds_sales") if sales is None else sales)
     rows = log_rows(report, wh.read_audit_log())
     collected = rows.collect()
     table = wh.spark.createDataFrame(collected, rows.schema)

@@ -28,6 +28,28 @@ def read_deliveries(spark: SparkSession, data_dir: str, name: str = "extract_row
     return read_table(spark, data_dir, name).select(*DELIVERY_COLUMNS, *EXTRACT_COLUMNS)
 
 
+def bind_by_position(table: DataFrame) -> DataFrame:
+    """A delivery table with its 3 delivery columns by name and the 17 others, whatever they are called, by position."""
+    cells = [c for c in table.columns if c not in DELIVERY_COLUMNS]
+    bound = rename_by_position(table.select(*cells)).columns
+    return table.select(*DELIVERY_COLUMNS, *[F.col(c).alias(name) for c, name in zip(cells, bound)])
+
+
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest of the names, sizes and times of a table's files, which changes when the table does."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir.rstrip('/')}/{name}.parquet")
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return str(files.agg(F.count(F.lit(1)), F.sum(each)).first())
+
+
+def read_csv_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files as a delivery table: the cells with each record's file, place and the file's time.
+
+    ``line_no`` rises with the records of a file and is unique, but has gaps.
+    """
+    return read_sales_csv(spark, path, with_delivery=True)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per delivered (file_name, line_no).
 
@@ -96,7 +118,7 @@ def header_widths(spark: SparkSession, path: str) -> DataFrame:
     return headers.select("file", _field_count(F.col("header")).alias("columns"))
 
 
-def read_sales_csv(spark: SparkSession, path: str, check_header: bool = True) -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str, check_header: bool = True, with_delivery: bool = False) -> DataFrame:
     """Read comma-separated extract files with a fixed all-text schema.
 
     Columns are bound by position whatever the header says; empty fields and
@@ -104,6 +126,8 @@ def read_sales_csv(spark: SparkSession, path: str, check_header: bool = True) ->
     A short line is padded with nulls (and so later dropped as incomplete); a
     line with more than 17 fields fails the read instead of losing its extra
     fields.  A file whose header does not have 17 columns fails the read.
+    A quoted cell may hold line breaks; so each file is read by one task, and
+    the files are spread over the cluster.
     """
     if check_header:
         bad = header_widths(spark, path).where(F.col("columns") != len(EXTRACT_COLUMNS))
@@ -119,7 +143,7 @@ def read_sales_csv(spark: SparkSession, path: str, check_header: bool = True) ->
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", True)
@@ -129,4 +153,10 @@ def read_sales_csv(spark: SparkSession, path: str, check_header: bool = True) ->
     message = F.concat(F.lit(f"line with more than {len(EXTRACT_COLUMNS)} fields: "), F.col("_corrupt_record"))
     first, *rest = EXTRACT_COLUMNS
     guarded = F.when(too_long, F.raise_error(message)).otherwise(null_if_missing(F.col(first)))
-    return raw.select(guarded.alias(first), *[null_if_missing(F.col(c)).alias(c) for c in rest])
+    origin = [
+        F.col("_metadata.file_path").alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+    ]
+    cells = [guarded.alias(first), *[null_if_missing(F.col(c)).alias(c) for c in rest]]
+    return raw.select(*(origin if with_delivery else []), *cells)

@@ -1,5 +1,7 @@
 """Warehouse storage: three layers of Parquet tables, each replaced as a whole.
 
+Rows can also be added to a published version without rewriting it.
+
 Plain Parquet folders are not transactional, so a layer is written into a new
 numbered version folder, validated from what was written, and only then
 published by appending its number to the layer's commit log.  Readers always
@@ -83,6 +85,14 @@ class Warehouse:
         self._versions[layer] = version
         return written
 
+    def append(self, layer: str, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows to tables of the published version; the files already there stay as they are.
+
+        ``tables`` must not be computed from the tables they are added to.
+        """
+        for name, rows in tables.items():
+            rows.write.mode("append").parquet(self.table_path(layer, name))
+
     # The audit log outlives layer refreshes, so it is a plain appended table.
     @property
     def audit_log_path(self) -> str:

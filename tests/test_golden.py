@@ -77,7 +77,7 @@ def test_layers(golden):
     assert [fact[f"INV-00{i}"]["gross_income"] for i in range(1, 8)] == [
         _d(x) for x in ("0.51", "1.52", "2.00", "2.00", "50.00", "5.00", "-0.25")
     ]
-    unmatched = unmatched_sales(staging, wh.read("nds", "nds_sales")).collect()
+    unmatched = unmatched_sales(staging, wh.read("nds", "nds_products")).collect()
     assert [(r["invoice_id"], r["unit_price"]) for r in unmatched] == [("INV-010", _d("12.345"))]
 
 

@@ -18,7 +18,7 @@ def test_layers_agree(spark, small_dir):
     staging = wh.read("staging", "sales_data")
     nds = wh.read("nds", "nds_sales")
     fact = wh.read("dds", "fact_sales")
-    assert staging.count() == fact.count() + unmatched_sales(staging, nds).count()
+    assert staging.count() == fact.count() + unmatched_sales(staging, wh.read("nds", "nds_products")).count()
     assert nds.agg(F.sum("total")).first()[0] == fact.agg(F.sum("total")).first()[0]
     pairs = nds.select("invoice_id", "total").join(fact.select("invoice_id", F.col("total").alias("t")), "invoice_id")
     assert pairs.where(F.col("total") != F.col("t")).count() == 0
