@@ -9,7 +9,8 @@ full sets, and confirmed links are joined to groups.
 
 Confirming takes two rounds.  The first links each set to its closest neighbour
 in every order.  The second looks at all neighbours again, but only at pairs
-that the first round has left in different groups.
+that the first round has left in different groups.  It compares them by longer
+signatures, so that few pairs just below the limit reach the full comparison.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from tallyhouse.session import shuffle_partitions
 
 ORDERS, DEPTH = 12, 8
 NEAR = 32
-MASKS = mix(np.arange(1, ORDERS * DEPTH + 1, dtype=np.uint64)).astype(np.uint32)
+SHORT, LONG = ORDERS * DEPTH, 3 * ORDERS * DEPTH  # values of a signature in the first and in the second round
+MASKS = mix(np.arange(1, LONG + 1, dtype=np.uint64)).astype(np.uint32)
 PROFILE = "doc_id long, n_shingles long, set_key binary, signature binary"
 
 
@@ -36,12 +38,13 @@ def shingle_set(text: str | None, k: int) -> np.ndarray:
     return np.unique(shingles(word_hashes(text), k))
 
 
-def signature(members: np.ndarray) -> bytes:
-    """Sixteen bits of the MinHash value under each of the hash functions; an order's values stand together."""
+def signature(members: np.ndarray, values: int = SHORT) -> bytes:
+    """Sixteen bits of the MinHash value under each of ``values`` hash functions; an order's values stand together."""
+    masks = MASKS[:values, None]
     x = (members >> np.uint64(32)).astype(np.uint32)
-    low = np.full(len(MASKS), 0xFFFFFFFF, np.uint32)
+    low = np.full(values, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(x), 4096):
-        y = (x[at : at + 4096] ^ MASKS[:, None]) * np.uint32(0x9E3779B1)
+        y = (x[at : at + 4096] ^ masks) * np.uint32(0x9E3779B1)
         y = (y ^ (y >> np.uint32(15))) * np.uint32(0x85EBCA77)
         np.minimum(low, y.min(1), out=low)
     low = low * np.uint32(0xC2B2AE3D)  # the smallest values differ in their low bits only
@@ -65,6 +68,23 @@ def profile_documents(docs: DataFrame, k: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, PROFILE)
 
 
+def long_signatures(texts: DataFrame, k: int) -> DataFrame:
+    """(id, signature) of ``texts`` (id, text) with ``LONG`` values each, once per id."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signatures = [signature(shingle_set(text.as_py(), k), LONG) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signatures, pa.binary())], ["id", "signature"])
+
+    return texts.select("id", "text").mapInArrow(sign, "id long, signature binary").groupBy("id").agg(F.min("signature").alias("signature"))
+
+
+def least_alike(percent: int, values: int) -> float:
+    """The limit less five times what an estimate from ``values`` values strays by."""
+    share = percent / 100
+    return share - 5 * (share * (1 - share) / values) ** 0.5
+
+
 def neighbours(sets: DataFrame, least: float, apart: bool) -> DataFrame:
     """Candidate pairs (a, b) among ``sets`` (id, signature, group), from every sorted order.
 
@@ -115,7 +135,7 @@ def neighbours(sets: DataFrame, least: float, apart: bool) -> DataFrame:
             kept = [x[-NEAR:] for x in now]
 
     # In order o the signature starts with the values of order o.
-    turned = [F.concat(F.substring("signature", o * width + 1, 2 * ORDERS * DEPTH), F.substring("signature", 1, o * width)) for o in range(ORDERS)]
+    turned = [F.concat(F.substring("signature", o * width + 1, 2 * LONG), F.substring("signature", 1, o * width)) for o in range(ORDERS)]
     rows = sets.select("id", "group", F.posexplode(F.array(*turned)).alias("place", "signature"))
     ranged = rows.repartitionByRange(shuffle_partitions(sets.sparkSession), "place", "signature", "id")
     scanned = ranged.sortWithinPartitions("place", "signature", "id").select("place", "id", "group", "signature")
@@ -184,16 +204,16 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     keyed = profiles.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
     first = keyed.groupBy("set_key").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
     classes = saved(first.select("set_key", F.col("first.doc_id").alias("id"), F.col("first.signature").alias("signature")), "classes")
-    alike = percent / 100 - 0.2  # five times what the estimate from 96 values strays by
     sets = classes.select("id", F.col("id").alias("group"), "signature")
-    closest = saved(neighbours(sets, alike, apart=False), "closest")
+    closest = saved(neighbours(sets, least_alike(percent, SHORT), apart=False), "closest")
     involved = bounded_side(saved(closest.select(F.col("a").alias("id")).union(closest.select("b")).distinct(), "involved"))
     texts = saved(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(involved, "id"), "texts")
     links = saved(confirm(closest, texts, k, percent), "confirmed")
     grouped = saved(connected(links), "groups")
-    placed = sets.drop("group").join(involved, "id").join(grouped, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    across = saved(neighbours(placed, alike, apart=True), "across")
-    links = links.union(confirm(across, texts, k, percent))
+    placed = long_signatures(texts, k).join(grouped, "id", "left").withColumn("group", F.coalesce("group", "id")).select("id", "group", "signature")
+    across = saved(neighbours(placed, least_alike(percent, LONG), apart=True), "across")
+    stars = grouped.where("id <> group").select(F.col("id").alias("a"), F.col("group").alias("b"))
+    links = stars.union(confirm(across, texts, k, percent))  # one link per set stands for all that the first round found
     groups = classes.join(connected(links), "id", "left").select("set_key", F.coalesce("group", "id").alias("component_id"))
     found = profiles.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
     component = F.coalesce("component_id", "doc_id")
