@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_date, parse_time, round_to, weekday_name
 from tallyhouse.operators import reports as R
-from tallyhouse.operators.cleaning import complete_rows, incomplete_lines, with_parsed
+from tallyhouse.operators.cleaning import checked_lines, complete_rows, incomplete_lines, with_parsed
 from tallyhouse.operators.normalize import unmatched_sales as unmatched
 from tallyhouse.operators.quality import (
     DUPLICATE_CHECK,
@@ -25,6 +25,7 @@ from tallyhouse.operators.quality import (
     NULL_CHECK,
     audit_trend as audit_trend_report,
     count_check,
+    quarantine_by_store,
     quality_report,
     raw_total,
     single_check,
@@ -116,6 +117,11 @@ def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined lines per branch folder and kind of reason, next to the branch's complete lines."""
+    return quarantine_by_store(checked_lines(read_deliveries(spark, data_dir)).select("file_name", "reason"))
+
+
 def append_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the correction deliveries to a clean staging as a whole, or list the faults that forbid it."""
     wh = Warehouse(spark, scratch_path(spark, "append-warehouse"))
@@ -429,9 +435,7 @@ def return_share_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_data(spark: SparkSession, data_dir: str, month: int = 1, customer_id: int = 4) -> DataFrame:
     """One summary row per dashboard result: its name, row count and summed measure."""
-    star = _star(spark, data_dir, "city", "payment_method", "branch_code", "total", "date", "month", "product_line",
-                 "rating", "customer_id")
-    results = R.dashboard(star, month, customer_id)
+    results = R.dashboard(lambda *columns: _star(spark, data_dir, *columns), month, customer_id)
     measures = {
         "sales_by_city_payment": "total_sales",
         "sales_by_branch": "total_sales",

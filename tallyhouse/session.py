@@ -61,7 +61,8 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="tallyhouse-")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        root = spark.sparkContext.getCheckpointDir()
     root = root.rstrip("/")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

@@ -1,56 +1,32 @@
 """Streaming merge of correction deliveries into the staging.
 
-Every valid correction line is appended to a version log with its version
-order (received_at, file_name, line_no); the clean staging is the log's base
-version.  The current staging keeps, per invoice, the version with the
-largest order, so an older correction arriving after a newer one never wins,
-a replayed batch changes nothing, and the result does not depend on how the
-stream was cut into batches.
+Every valid correction line is appended to a log.  The current staging is the
+stored clean staging merged with that log as the batch job merges it: the
+latest version by arrival time, file name and line wins.  So an older
+correction arriving after a newer one never wins, a replayed batch changes
+nothing, and the result does not depend on how the stream was cut into batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.cleaning import line_problems, staged_columns, with_parsed
-from tallyhouse.functions.parsing import missing_count
-from tallyhouse.schemas import DELIVERY_COLUMNS, EXTRACT_COLUMNS, LAYERS, STAGING_COLUMNS
-from tallyhouse.streaming.changelog import latest, read_log, write_batch
-
-_PAYLOAD = [c for c in STAGING_COLUMNS if c != "invoice_id"]
-
-
-def _version(rank: int, received_at, file_name, line_no):
-    return F.struct(
-        F.lit(rank).alias("rank"),
-        received_at.cast("timestamp_ntz").alias("received_at"),
-        file_name.cast("string").alias("file_name"),
-        line_no.cast("bigint").alias("line_no"),
-    )
+from tallyhouse.operators.cleaning import valid_lines
+from tallyhouse.operators.corrections import merge_corrections
+from tallyhouse.schemas import STAGING_COLUMNS
+from tallyhouse.streaming.changelog import read_log, write_batch
 
 
 def write_base(staging: DataFrame, root: str) -> None:
-    """Store the clean staging as the log's oldest version of every invoice."""
-    base = staging.select(
-        "invoice_id", _version(0, F.lit(None), F.lit(None), F.lit(None)).alias("version"), *_PAYLOAD
-    )
-    base.write.mode("overwrite").parquet(f"{root}/base")
-
-
-def valid_correction_versions(lines: DataFrame) -> DataFrame:
-    complete = lines.where(missing_count(EXTRACT_COLUMNS) == 0)
-    parsed = with_parsed(complete).where(F.concat_ws("; ", *line_problems(LAYERS, True)) == "")
-    staged = staged_columns(parsed, keep=DELIVERY_COLUMNS)
-    version = _version(1, F.col("received_at"), F.col("file_name"), F.col("line_no"))
-    return staged.select("invoice_id", version.alias("version"), *_PAYLOAD)
+    """Store the clean staging that the corrections apply to."""
+    staging.select(*STAGING_COLUMNS).write.mode("overwrite").parquet(f"{root}/base")
 
 
 def start_corrections_stream(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     """Append each micro-batch's valid correction versions to ``{root}/versions``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(valid_correction_versions(batch), f"{root}/versions", batch_id)
+        write_batch(valid_lines(batch), f"{root}/versions", batch_id)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -62,9 +38,8 @@ def current_staging(spark: SparkSession, root: str) -> DataFrame:
     base = spark.read.parquet(f"{root}/base")
     try:
         versions = read_log(spark, f"{root}/versions").drop("batch")
-        log = base.unionByName(versions)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        log = base
-    return latest(log, ["invoice_id"], F.col("version"), _PAYLOAD).select(*STAGING_COLUMNS)
+        return base
+    return merge_corrections(base, versions)

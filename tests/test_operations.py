@@ -1,14 +1,26 @@
 """Ledger, late arrivals and correction merges on small made-up deliveries."""
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from rows import deliveries, sale
 from tallyhouse.operators import ledger as L
-from tallyhouse.operators.cleaning import clean_staging, valid_lines
-from tallyhouse.operators.corrections import changed_columns, extend_products, merge_corrections
+from tallyhouse.operators.cleaning import checked_lines, clean_staging, valid_lines
+from tallyhouse.operators.corrections import (
+    changed_columns,
+    extend_products,
+    lines_without_sale,
+    merge_corrections,
+    price_spans,
+    restated_months,
+    sale_history,
+)
+from tallyhouse.operators.quality import quarantine_by_store
+from tallyhouse.sources.kept import keep, kept, kept_name
 
 RUNS_SCHEMA = ("run_id long, file_name string, attempt int, status string, started_at timestamp_ntz, "
                "finished_at timestamp_ntz, error string")
@@ -99,6 +111,8 @@ def test_extend_products_keeps_ids_and_numbers_new_ones_after_the_largest(spark)
 
 def test_resume_loads_only_files_without_a_success(spark, tmp_path):
     from tallyhouse.plans.ledger import load_pending_files
+    from tallyhouse.plans.refresh import load_staging
+    from tallyhouse.sources.store import Warehouse
 
     lines = deliveries(spark, [sale(invoice_id="a1"), sale(invoice_id="a2")], file_name="done").unionByName(
         deliveries(spark, [sale(invoice_id="b1")], file_name="failed")).unionByName(
@@ -107,9 +121,63 @@ def test_resume_loads_only_files_without_a_success(spark, tmp_path):
         [(1, "done", 1, "SUCCESS", _t(1), _t(1, 1), None), (2, "failed", 1, "FAILED", _t(2), _t(2, 1), "boom")],
         RUNS_SCHEMA,
     )
-    out = load_pending_files(spark, runs, lines, str(tmp_path))
+    def loaded(root):
+        wh = Warehouse(spark, f"{root}/warehouse")
+        load_staging(wh, lines.where("file_name = 'done'"))
+        return wh
+
+    root = str(tmp_path / "good")
+    out = load_pending_files(spark, runs, lines, loaded(root), root)
     assert sorted(r["file_name"] for r in out["pending"].collect()) == ["failed", "never"]
-    assert sorted(r["invoice_id"] for r in out["staging"].collect()) == ["b1", "c1"]
+    assert sorted(r["invoice_id"] for r in out["staging"].collect()) == ["a1", "a2", "b1", "c1"]
     ledger = sorted((r["run_id"], r["file_name"], r["attempt"], r["status"]) for r in out["file_runs"].collect())
     assert ledger == [(1, "done", 1, "SUCCESS"), (2, "failed", 1, "FAILED"), (3, "failed", 2, "SUCCESS"),
                       (4, "never", 1, "SUCCESS")]
+    root = str(tmp_path / "bad")
+    wh = loaded(root)
+    broken = lines.withColumn("total", F.when(F.col("file_name") == "never", F.raise_error(F.lit("disk gone"))).otherwise(F.col("total")))
+    with pytest.raises(Exception, match="disk gone"):
+        load_pending_files(spark, runs, broken, wh, root)
+    assert {r["status"] for r in spark.read.parquet(f"{root}/file_runs").where("run_id > 2").collect()} == {"FAILED"}
+    assert wh.read("staging", "sales_data").count() == 2
+
+
+def test_history_holds_each_version_while_it_was_current(spark):
+    def version(day, rating, file_name="f"):
+        return valid_lines(deliveries(spark, [sale(invoice_id="a", rating=rating)], file_name=file_name, received=_t(day)))
+
+    corrections = version(5, "6.0", "c1").unionByName(version(7, "6.0", "c2")).unionByName(version(9, "8.0", "c3"))
+    spans = sorted((r["valid_from"], r["valid_to"], float(r["rating"])) for r in sale_history(version(1, "5.0"), corrections).collect())
+    assert spans == [(_t(1), _t(5), 5.0), (_t(5), _t(9), 6.0), (_t(9), None, 8.0)]
+    late = [(r["valid_from"], float(r["rating"])) for r in sale_history(version(6, "5.0"), version(5, "6.0")).collect()]
+    assert late == [(_t(5), 6.0)]
+
+
+def test_reports_on_corrected_sales(spark):
+    first = clean_staging(deliveries(spark, [sale(invoice_id="a", total="1.005"), sale(invoice_id="b", total="2")]))
+    moved = valid_lines(deliveries(spark, [sale(invoice_id="b", total="3", date="2/7/2019")], file_name="c", received=_t(9)))
+    now = merge_corrections(first, moved)
+    months = {r["month"]: (r["first_sales"], r["now_sales"], float(r["first_total"]), float(r["now_total"]))
+              for r in restated_months(first, now).collect()}
+    assert months == {1: (2, 1, 3.01, 1.01), 2: (0, 1, 0.0, 3.0)}
+    prices = [(r["first_date"], r["last_date"]) for r in price_spans(now).collect()]
+    assert prices == [(dt.date(2019, 1, 5), dt.date(2019, 2, 7))]
+    lines = deliveries(spark, [sale(invoice_id="a"), sale(invoice_id="x", total="?"), sale(invoice_id="NA", total="4")])
+    missing = {(r["invoice_id"], r["total"]) for r in lines_without_sale(lines.unionByName(lines), now).collect()}
+    assert missing == {("x", None), (None, Decimal(4))}
+
+
+def test_quarantined_lines_per_store(spark):
+    lines = deliveries(spark, [sale(invoice_id="a"), sale(invoice_id="b", total="?", rating="?", time="7pm"), sale(invoice_id="c"),
+                               sale(invoice_id="c", city="Elsewhere")], file_name="landing/2019-01/branch_A01/extract_000.csv")
+    got = {(r["store"], r["reason"]): (r["quarantined_lines"], r["complete_lines"]) for r in quarantine_by_store(checked_lines(lines)).collect()}
+    assert got == {("branch_A01", "unreadable number"): (1, 4), ("branch_A01", "unreadable time"): (1, 4),
+                   ("branch_A01", "repeated invoice_id"): (2, 4)}
+
+
+def test_the_newest_kept_result_counts(spark):
+    name = kept_name("thing", "/data/" + uuid.uuid4().hex)
+    assert kept(spark, name) is None
+    keep(spark, name, "/first")
+    keep(spark, name, "/second")
+    assert kept(spark, name) == "/second"
