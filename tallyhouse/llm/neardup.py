@@ -11,6 +11,10 @@ Confirming takes two rounds.  The first links each set to its closest neighbour
 in every order.  The second looks at all neighbours again, but only at pairs
 that the first round has left in different groups.  It compares them by longer
 signatures, so that few pairs just below the limit reach the full comparison.
+
+Where more sets share a prefix than a set has neighbours, its neighbours are
+not all its candidates.  There all sets are compared with all others, in blocks
+spread over the tasks, and only the links that join groups leave a task.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from tallyhouse.session import shuffle_partitions
 
 ORDERS, DEPTH = 12, 8
 NEAR = 32
+SHARED = 2  # values of an order that all sets of a crowd have in common
+BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 20
 SHORT, LONG = ORDERS * DEPTH, 3 * ORDERS * DEPTH  # values of a signature in the first and in the second round
 MASKS = mix(np.arange(1, LONG + 1, dtype=np.uint64)).astype(np.uint32)
 PROFILE = "doc_id long, n_shingles long, set_key binary, signature binary"
@@ -165,6 +171,59 @@ def confirm(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFra
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def crowded_links(sets: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """Links (a, b) that join different groups within crowds, from comparing all sets of a crowd.
+
+    ``sets`` is (id, group, size, signature).  A crowd is a run of more than
+    ``NEAR`` sets that begin alike in one order.  Its sets are dealt to blocks,
+    and each pair of blocks is compared on its own.
+    """
+    least = least_alike(percent, SHORT)
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        ids, group, block = (table.column(c).to_numpy() for c in ("id", "group", "block"))
+        signs = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(len(ids), -1)
+        sets = [shingle_set(text.as_py(), k) for text in table.column("text")]
+        size = np.array([len(s) for s in sets])
+        start = np.concatenate([[0], np.cumsum(size)])
+        known, member = np.unique(np.concatenate(sets), return_inverse=True)
+        second = int(np.searchsorted(block, block[0], side="right"))
+        within = second == len(ids)
+        found_a, found_b = [], []
+        for a in range(second):
+            first = a + 1 if within else second
+            fits = group[first:] != group[a]
+            if fits.any():
+                fits[fits] = np.count_nonzero(signs[first:][fits] == signs[a], axis=1) >= least * SHORT
+            if not fits.any():
+                continue
+            own = np.zeros(len(known), np.int64)
+            own[member[start[a] : start[a + 1]]] = 1
+            common = np.add.reduceat(own[member[start[first] :]], start[first:-1] - start[first])
+            fits &= 100 * common >= percent * (size[a] + size[first:] - common)
+            for b in first + np.flatnonzero(fits):
+                if group[b] != group[a]:  # not joined by an earlier link of this task
+                    found_a.append(ids[a])
+                    found_b.append(ids[b])
+                    group = np.where(group == group[b], group[a], group)
+        return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
+
+    starts = F.array(*[F.substring("signature", o * 2 * DEPTH + 1, 2 * SHARED) for o in range(ORDERS)])
+    rows = sets.select("id", "group", "size", F.posexplode(starts).alias("place", "start"))
+    crowds = rows.groupBy("place", "start").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"), F.min("group").alias("low"), F.max("group").alias("high"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    crowds = bounded_side(saved(crowds.where((F.col("n") > NEAR) & (F.col("low") < F.col("high"))).select("place", "start", blocks.alias("blocks")), "crowds"))
+    dealt = rows.join(crowds, ["place", "start"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    # A set meets each block once; the smaller and the larger block number name the comparison.
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    dealt = dealt.select("id", "place", "start", "block", other)
+    dealt = dealt.select("id", "place", "start", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    full = dealt.join(sets.select("id", "group", "signature"), "id").join(texts, "id")
+    return full.groupBy("place", "start", "one", "two").applyInArrow(compare, "a long, b long").distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The group of every id that occurs in ``links`` (a, b): (id, group), the group being its smallest id.
 
@@ -202,8 +261,10 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     """
     profiles = saved(profile_documents(docs, k), "profiles")
     keyed = profiles.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
-    first = keyed.groupBy("set_key").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-    classes = saved(first.select("set_key", F.col("first.doc_id").alias("id"), F.col("first.signature").alias("signature")), "classes")
+    first = keyed.groupBy("set_key").agg(F.min(F.struct("doc_id", "signature", "n_shingles")).alias("first"))
+    classes = saved(
+        first.select("set_key", F.col("first.doc_id").alias("id"), F.col("first.signature").alias("signature"), F.col("first.n_shingles").alias("size")), "classes"
+    )
     sets = classes.select("id", F.col("id").alias("group"), "signature")
     closest = saved(neighbours(sets, least_alike(percent, SHORT), apart=False), "closest")
     involved = bounded_side(saved(closest.select(F.col("a").alias("id")).union(closest.select("b")).distinct(), "involved"))
@@ -213,7 +274,9 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     placed = long_signatures(texts, k).join(grouped, "id", "left").withColumn("group", F.coalesce("group", "id")).select("id", "group", "signature")
     across = saved(neighbours(placed, least_alike(percent, LONG), apart=True), "across")
     stars = grouped.where("id <> group").select(F.col("id").alias("a"), F.col("group").alias("b"))
-    links = stars.union(confirm(across, texts, k, percent))  # one link per set stands for all that the first round found
+    placed = classes.join(grouped, "id", "left").select("id", F.coalesce("group", "id").alias("group"), "size", "signature")
+    crowded = crowded_links(placed, docs, k, percent)
+    links = stars.union(confirm(across, texts, k, percent)).union(crowded)  # one link per set stands for all that the first round found
     groups = classes.join(connected(links), "id", "left").select("set_key", F.coalesce("group", "id").alias("component_id"))
     found = profiles.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
     component = F.coalesce("component_id", "doc_id")

@@ -53,6 +53,19 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_copies_that_only_resemble_their_original_stay_with_it(spark):
+    r = random.Random(6)
+    base = sentence(r, 200).split()
+    texts = [" ".join(base)]
+    for i in range(1500):
+        copy = list(base)
+        for at in r.sample(range(1, 39), 4):
+            copy[at * 5] = f"changed{i}"
+        texts.append(" ".join(copy))
+    found = near_duplicates(spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], DOCS)).collect()
+    assert {r["component_id"] for r in found} == {0} and len(found) == len(texts)
+
+
 def test_connected_follows_long_chains(spark):
     chain = [(i, i + 1) for i in range(1, 60)] + [(100, 102), (101, 102), (5, 5)]
     found = {r["id"]: r["group"] for r in connected(spark.createDataFrame(chain, "a long, b long")).collect()}
