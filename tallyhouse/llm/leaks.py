@@ -55,10 +55,13 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75):
         self.items, self.parts, segments = [], [], []
+        self.short = set()  # lengths of the items that are shorter than a shingle
         for item_id, text in items:
             words = plain_words(text)
             if not len(words):
                 continue
+            if len(words) < SHINGLE:
+                self.short.add(len(words))
             self.parts.append(question_and_answer(text))
             for at in range(0, max(len(words) - SEGMENT // 3, 1), SEGMENT):
                 segments.append(shingles(words[at : at + SEGMENT], 2))
@@ -143,6 +146,10 @@ class ItemIndex:
             return []
         words = plain_words(text)
         at, term = self.find_terms(shingles(words, 2))
+        if 1 in self.short:  # the term of a one-word item is that word
+            single, word = self.find_terms(shingles(words, 1))
+            order = np.argsort(np.concatenate([at, single]), kind="stable")
+            at, term = np.concatenate([at, single])[order], np.concatenate([term, word])[order]
         if self.most[np.unique(term)].sum() < least:
             return []
         best: dict[int, float] = {}
@@ -159,7 +166,7 @@ class ItemIndex:
                     best[item] = max(score, best.get(item, 0.0))
         if not best:
             return []
-        present = np.unique(np.concatenate([shingles(words, SHINGLE), *[shingles(words[-n:], n) for n in range(1, min(SHINGLE, len(words)))]]))
+        present = np.unique(np.concatenate([shingles(words, n) for n in (SHINGLE, *self.short) if n <= len(words) or n == SHINGLE]))
         out = []
         for item, score in sorted(best.items()):
             item_id, question, answer = self.parts[item]

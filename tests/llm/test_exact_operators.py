@@ -84,6 +84,15 @@ def test_leaks_are_found_whatever_surrounds_them(spark):
     assert kept.columns == table.columns and {r["doc_id"] for r in kept.collect()} == {100, 101, 102, 103}
 
 
+def test_short_items_are_found_anywhere_in_a_text():
+    items = ["zebra", "blue whale", "the red fox", "a b c d"]
+    index = ItemIndex(list(enumerate(items)))
+    for i, item in enumerate(items):
+        for text in (f"{item} comes first here", f"here comes {item}, then more words follow", f"last of all comes {item}", item):
+            assert [x["item_id"] for x in index.leaks(text, 0.5, 0.8)] == [i]
+    assert index.leaks("the whale is blue and the fox is red", 0.5, 0.8) == []
+
+
 def test_wand_returns_every_segment_above_the_threshold():
     r = random.Random(8)
     common = [sentence(r, 2) for _ in range(12)]
