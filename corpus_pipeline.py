@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import free_name, read_table, saved
+from tallyhouse.llm.common import free_name, one_row_per_id, read_table, saved
 from tallyhouse.llm.leaks import without_leaks
-from tallyhouse.llm.mixing import mix_sources, training_order
+from tallyhouse.llm.mixing import training_mix
 from tallyhouse.llm.neardup import near_duplicates
 from tallyhouse.llm.quality import score_quality, train_quality_model
 from tallyhouse.llm.toxicity import score_toxicity, train_toxicity_model
@@ -33,7 +33,8 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates (five-word shingles)."""
+    """One document, that with the smallest id, of each group of near-duplicates (five-word shingles); one row of each doc_id."""
+    docs = one_row_per_id(docs)
     dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
@@ -45,7 +46,7 @@ def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in training order, sources mixed to their target weights; one row for each pass over a document."""
-    return training_order(docs, mix_sources(docs))
+    return training_mix(docs)
 
 
 STAGES = [

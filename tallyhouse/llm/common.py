@@ -25,6 +25,17 @@ def bounded_side(df: DataFrame, most: int = 2_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= most else df
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each repeated doc_id, chosen by a hash of the text; rows without doc_id all stay."""
+    repeated = saved(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    ids = bounded_side(repeated)
+    chosen = F.min_by(F.struct(*docs.columns), F.coalesce(F.xxhash64("text"), F.lit(0))).alias("_row")
+    once = saved(docs.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(chosen).select("_row.*"), "once")
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the third of the documents whose labels are never learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
