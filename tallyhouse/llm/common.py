@@ -49,11 +49,11 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def sample_by_label(docs: DataFrame, labels: DataFrame, per_label: int, max_rows: int = 20_000) -> DataFrame:
+def sample_by_label(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """Up to ``per_label`` documents of each label, chosen by a hash of the id: (doc_id, text, label).
 
-    ``labels`` has the columns doc_id and label.  At most ``max_rows`` ids are
-    picked, which bounds the broadcast side of the join back to the texts.
+    ``labels`` has the columns doc_id and label.  Every label is in the sample,
+    so its size grows with the number of labels.
     """
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = (
@@ -62,9 +62,8 @@ def sample_by_label(docs: DataFrame, labels: DataFrame, per_label: int, max_rows
         .withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") <= per_label)
         .drop("_rank")
-        .limit(max_rows)
     )
-    return docs.join(F.broadcast(picked), "doc_id")
+    return docs.join(bounded_side(saved(picked, "picked")), "doc_id")
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float = 1.0, weight: np.ndarray | None = None) -> np.ndarray:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.common import sample_by_label
 from tallyhouse.llm.language import UNDETERMINED, predict_language, train_language_model
 from tallyhouse.llm.lm_score import CLASSES, forward, score_documents, split_codes, train_network, windows
 from tallyhouse.llm.quality import score_quality, train_quality_model
@@ -29,6 +30,13 @@ def held_out_pairs(spark, tables, scored, label, column):
     return scored.where("held_out").join(truth.where("truth IS NOT NULL"), "doc_id").toPandas()
 
 
+def test_every_label_is_sampled_in_full(spark):
+    docs = spark.range(26_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 40).alias("label"))
+    sizes = sample_by_label(docs, labels, 600).groupBy("label").count().collect()
+    assert {r["label"]: r["count"] for r in sizes} == dict.fromkeys(range(40), 600)
+
+
 def test_languages_of_unseen_documents(spark, tables):
     pairs = held_out_pairs(spark, tables, document_languages(spark, tables), "documents", "lang")
     assert (pairs["lang_pred"] == pairs["truth"]).mean() > 0.98
