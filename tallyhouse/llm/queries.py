@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bpe import load_vocabulary, token_codec
 from tallyhouse.llm.common import held_out, read_table
 from tallyhouse.llm.language import predict_language, train_language_model
 from tallyhouse.llm.leaks import find_leaks
@@ -12,6 +15,7 @@ from tallyhouse.llm.lm_score import score_documents, train_network
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.neardup import near_duplicates
 from tallyhouse.llm.quality import score_quality, train_quality_model
+from tallyhouse.llm.resample import importance_resample
 from tallyhouse.llm.search import top_k
 from tallyhouse.llm.toxicity import score_toxicity, train_toxicity_model
 from tallyhouse.llm.warc import RECORD, plan_revisits, read_archives, write_archives
@@ -86,3 +90,23 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector: query_id, rank, vec_id, score."""
     return top_k(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark by single words: doc_id, n_features, weight, score, rank."""
+    return importance_resample(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), runs=1, seed=2024)
+
+
+def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Each document encoded and decoded again: doc_id, n_tokens, ids_sha256, decoded_sha256.
+
+    ``vocabulary`` is a file of tokens and ranks; by default the multilingual
+    one in the folder that TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encode, decode = token_codec(spark, load_vocabulary(path))
+    return _documents(spark, data_dir).select("doc_id", encode(F.col("text")).alias("ids")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+    )
