@@ -28,7 +28,7 @@ from pyspark.sql.functions import arrow_udf
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS_AT_ONCE, TOKENS_AT_ONCE = 50_000, 1_000_000
-CACHED = 1_000_000
+CACHED = 500_000
 
 # A pair is looked up by both ids in one number.  ``settled`` pairs can be
 # merged wherever a word has them, as that never makes a pair of lower rank.
@@ -98,6 +98,19 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(tokens, merges, hashlib.sha256(data).hexdigest())
 
 
+def slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Runs (first, last) of neighbours whose ``sizes`` add up to ``most`` at the most; a larger one stands alone."""
+    until, first = np.concatenate([[0], np.cumsum(sizes)]), 0
+    while first < len(sizes):
+        last = max(first + 1, int(np.searchsorted(until, until[first] + most, side="right")) - 1)
+        yield first, last
+        first = last
+
+
+def lengths(lists: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+
+
 class Contractor:
     """A DuckDB database with one vocabulary, and the words that this process has encoded lately."""
 
@@ -142,6 +155,10 @@ class Contractor:
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """The token ids of each text, given as its list of words."""
+        done = [self.encode_part(texts[first:last]) for first, last in slices(lengths(texts), TOKENS_AT_ONCE)]
+        return pa.concat_arrays(done or [pa.array([], pa.list_(pa.int32()))])
+
+    def encode_part(self, texts: pa.ListArray) -> pa.ListArray:
         words = texts.flatten().dictionary_encode()
         new = words.dictionary.filter(pc.is_null(pc.index_in(words.dictionary, value_set=self.words)))
         if len(self.words) + len(new) > CACHED:
@@ -156,25 +173,22 @@ class Contractor:
         sizes, ends = self.sizes[at], np.concatenate([[0], np.cumsum(self.sizes)])
         until = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(ends[at] - until[:-1], sizes) + np.arange(until[-1])]
-        per_text = np.concatenate([[0], np.cumsum(pc.list_value_length(texts).fill_null(0).to_numpy(zero_copy_only=False))])
+        per_text = np.concatenate([[0], np.cumsum(lengths(texts))])
         return pa.ListArray.from_arrays(pa.array(until[per_text], pa.int32()), pa.array(ids, pa.int32()))
 
     def decode(self, texts: pa.ListArray) -> pa.Array:
         """The bytes that each list of token ids stands for."""
-        sizes = pc.list_value_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
-        ids, until = texts.flatten(), np.concatenate([[0], np.cumsum(sizes)])
-        unknown = pc.is_null(pc.index_in(ids, value_set=self.tokens["id"].combine_chunks()))
-        if pc.any(unknown).as_py():
-            raise ValueError(f"not in the vocabulary: {ids.filter(unknown)[0]}")
-        out, first = [b""] * len(texts), 0
-        while first < len(texts):
-            last = max(first + 1, int(np.searchsorted(until, until[first] + TOKENS_AT_ONCE, side="right")) - 1)
-            part = slice(until[first], until[last])
-            rows = {"text": np.repeat(np.arange(first, last), sizes[first:last]), "place": np.arange(part.stop - part.start), "id": ids[part]}
+        out = [b""] * len(texts)
+        for first, last in slices(lengths(texts), TOKENS_AT_ONCE):
+            part = texts[first:last]
+            ids, sizes = part.flatten(), lengths(part)
+            unknown = pc.is_null(pc.index_in(ids, value_set=self.tokens["id"].combine_chunks()))
+            if pc.any(unknown).as_py():
+                raise ValueError(f"not in the vocabulary: {ids.filter(unknown)[0]}")
+            rows = {"text": np.repeat(np.arange(first, last, dtype=np.int32), sizes), "place": np.arange(len(ids), dtype=np.int32), "id": ids}
             found = self.query(JOIN_UP, ids=pa.table(rows))
             for text, joined in zip(found["text"].to_pylist(), found["joined"].to_pylist()):
                 out[text] = joined.encode("latin-1")
-            first = last
         return pa.array(out, pa.binary())
 
 
