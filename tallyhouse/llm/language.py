@@ -8,7 +8,6 @@ on sampled documents kept out of training turns its scores into probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,7 +22,6 @@ from tallyhouse.llm.common import sample_by_label
 
 BUCKETS = 1 << 15
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 class LanguageModel(NamedTuple):
@@ -158,7 +156,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, name: str = "languag
         m = LanguageModel(*shared.value)
         out = []
         for text in texts:
-            if not text or not LETTER.search(text):
+            if not any(map(str.isalpha, text or "")):
                 out.append((UNDETERMINED, 0.0))
                 continue
             at, value = tfidf(text, m.idf)

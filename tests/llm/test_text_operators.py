@@ -61,6 +61,8 @@ def test_odd_rows_get_defined_results(spark, odd, tables):
     rows = predict_language(odd, model).select("doc_id", "language.*").collect()
     assert len(rows) == len(ODD)
     assert all((r["lang_pred"], r["score"]) == (UNDETERMINED, 0.0) for r in rows if r["doc_id"] in (1, 2, 3))
+    signs = spark.createDataFrame([("12 ½ ² ① Ⅷ _ !",), ("½ a",)], "text string")
+    assert [r["language"]["lang_pred"] == UNDETERMINED for r in predict_language(signs, model).collect()] == [True, False]
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r["q"] for r in score_quality(odd, train_quality_model(odd, labels), "q").collect()} == {1.0}
     assert {r["t"] for r in score_toxicity(odd, train_toxicity_model(odd, labels), "t").collect()} == {0.0}
