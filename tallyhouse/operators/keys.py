@@ -46,6 +46,16 @@ def surrogate_keys(df: DataFrame, id_col: str, order_cols: list[str], partitions
     )
 
 
+def new_members(known: DataFrame, seen: DataFrame, id_col: str, order_cols: list[str]) -> DataFrame:
+    """The ``seen`` natural keys that ``known`` lacks, numbered after its largest id in ``order_cols`` order.
+
+    Ids that were given once never change, so whatever refers to them stays right.
+    """
+    last = known.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
+    new = surrogate_keys(seen.join(known.select(*order_cols), order_cols, "left_anti"), id_col, order_cols)
+    return new.withColumn(id_col, F.col(id_col) + F.lit(last).cast("bigint"))
+
+
 def key_violations(df: DataFrame, keys: list[str], primary: bool = True) -> DataFrame:
     """Key tuples that break a key: (keys..., rows).
 

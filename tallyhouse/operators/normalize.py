@@ -28,27 +28,33 @@ def _fitted(column: str) -> Column:
     return conform_text(column, column, layer_limit(column, ("nds",))).alias(column)
 
 
+def natural_keys(staging: DataFrame) -> dict[str, DataFrame]:
+    """The distinct natural keys of the four entities: segments, products (price in cents), branches and dates."""
+    price = conform_decimal("unit_price", "unit_price", *MEASURE_TYPES["unit_price"]).alias("unit_price")
+    return {
+        "customer": staging.select(_fitted("customer_type"), _fitted("gender")).distinct(),
+        "product": staging.select(_fitted("product_line"), price).distinct(),
+        "branch": staging.select(_fitted("branch").alias("branch_code"), _fitted("city")).distinct(),
+        "date": staging.select("date", "day", "month", "year", "weekday").distinct(),
+    }
+
+
 def nds_customers(staging: DataFrame) -> DataFrame:
-    segments = staging.select(_fitted("customer_type"), _fitted("gender")).distinct()
-    return surrogate_keys(segments, "customer_id", CUSTOMER_ORDER).select("customer_id", "customer_type", "gender")
+    return surrogate_keys(natural_keys(staging)["customer"], "customer_id", CUSTOMER_ORDER).select("customer_id", "customer_type", "gender")
 
 
 def nds_products(staging: DataFrame) -> DataFrame:
     """Distinct (product_line, price rounded to cents); two prices that round alike are one product."""
-    products = staging.select(
-        _fitted("product_line"), conform_decimal("unit_price", "unit_price", *MEASURE_TYPES["unit_price"]).alias("unit_price")
-    ).distinct()
-    return surrogate_keys(products, "product_id", PRODUCT_KEY).select("product_id", *PRODUCT_KEY)
+    return surrogate_keys(natural_keys(staging)["product"], "product_id", PRODUCT_KEY).select("product_id", *PRODUCT_KEY)
 
 
 def nds_branches(staging: DataFrame) -> DataFrame:
-    branches = staging.select(_fitted("branch").alias("branch_code"), _fitted("city")).distinct()
-    return surrogate_keys(branches, "branch_id", BRANCH_KEY).select("branch_id", *BRANCH_KEY)
+    return surrogate_keys(natural_keys(staging)["branch"], "branch_id", BRANCH_KEY).select("branch_id", *BRANCH_KEY)
 
 
 def nds_dates(staging: DataFrame) -> DataFrame:
     """Dates that have a sale (not a calendar), with parts and weekday name."""
-    dates = staging.select(F.col("date").alias("full_date"), "day", "month", "year", "weekday").distinct()
+    dates = natural_keys(staging)["date"].withColumnRenamed("date", "full_date")
     return surrogate_keys(dates, "date_id", ["full_date"]).select(
         "date_id", "full_date", "day", "month", "year", "weekday"
     )

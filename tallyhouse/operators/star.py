@@ -7,8 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keys import conform_text, surrogate_keys
-from tallyhouse.operators.normalize import BRANCH_KEY, CUSTOMER_ORDER, PRODUCT_KEY
+from tallyhouse.operators.keys import conform_text, new_members, surrogate_keys
+from tallyhouse.operators.normalize import BRANCH_KEY, CUSTOMER_ORDER, PRODUCT_KEY, natural_keys, nds_sales
 from tallyhouse.schemas import FACT_COLUMNS, STAR_COLUMNS, layer_limit
 
 
@@ -81,6 +81,29 @@ def build_star(nds: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {**dims, "fact_sales": fact_sales(nds, dims)}
 
 
+# The order in which each dimension's members are numbered.
+MEMBER_ORDER = {"customer": CUSTOMER_ORDER, "product": PRODUCT_KEY, "branch": BRANCH_KEY, "date": ["date"]}
+
+
+def new_dimension_rows(star: dict[str, DataFrame], sales: DataFrame) -> dict[str, DataFrame]:
+    """What the dimensions of ``star`` lack to describe the staged ``sales``; their own rows and ids stay."""
+    seen = natural_keys(sales)
+
+    def missing(name: str) -> DataFrame:
+        dim = star[f"dim_{name}"]
+        return new_members(dim, seen[name], f"{name}_id", MEMBER_ORDER[name]).select(*dim.columns)
+
+    with ThreadPoolExecutor(max_workers=len(MEMBER_ORDER)) as pool:
+        found = pool.map(missing, MEMBER_ORDER)
+        return {f"dim_{name}": rows for name, rows in zip(MEMBER_ORDER, found)}
+
+
+def fact_rows(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The staged ``sales`` as fact rows under the ids of ``dims``; those priced in fractions of a cent drop out."""
+    dates = dims["dim_date"].withColumnRenamed("date", "full_date")
+    return nds_sales(sales, dims["dim_customer"], dims["dim_product"], dims["dim_branch"], dates).select(*FACT_COLUMNS)
+
+
 # Each dimension's key and the columns it adds to the star view.
 DIMENSION_COLUMNS = {
     "dim_customer": ("customer_id", ["customer_type", "gender"]),

@@ -53,7 +53,7 @@ def warehouse(spark: SparkSession, data_dir: str, upto: str = "dds") -> Warehous
     with _LOCK:
         state = table_state(spark, data_dir, "extract_rows")
         if key not in _BUILDS or _BUILDS[key][0] != state:
-            _BUILDS[key] = (state, Warehouse(spark, scratch_path(spark, "warehouse")), set())
+            _BUILDS[key] = (state, B.open_warehouse(spark, scratch_path(spark, "warehouse")), set())
         _, wh, built = _BUILDS[key]
         steps = {
             "staging": lambda: B.load_staging(wh, read_deliveries(spark, data_dir)),
@@ -86,7 +86,7 @@ def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the extract under the strict rules and list its faults; with any fault nothing is staged."""
-    wh = Warehouse(spark, scratch_path(spark, "strict-warehouse"))
+    wh = B.open_warehouse(spark, scratch_path(spark, "strict-warehouse"))
     B.reset_warehouse(wh)
     return B.load_staging_strict(wh, bind_by_position(read_table(spark, data_dir, "extract_rows")))
 
@@ -124,15 +124,13 @@ def quarantine_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the correction deliveries to a clean staging as a whole, or list the faults that forbid it."""
-    wh = Warehouse(spark, scratch_path(spark, "append-warehouse"))
-    B.load_staging(wh, read_deliveries(spark, data_dir))
+    wh = warehouse(spark, data_dir, "staging").copy(scratch_path(spark, "append-warehouse"))
     return B.append_strict(wh, bind_by_position(read_table(spark, data_dir, "correction_rows")))
 
 
 def append_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of the correction deliveries that the clean staging lacks, appended to a staging of their own."""
-    wh = Warehouse(spark, scratch_path(spark, "append-warehouse"))
-    B.load_staging(wh, read_deliveries(spark, data_dir))
+    wh = warehouse(spark, data_dir, "staging").copy(scratch_path(spark, "append-warehouse"))
     return B.append_new_sales(wh, read_deliveries(spark, data_dir, "correction_rows"))
 
 

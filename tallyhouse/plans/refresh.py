@@ -36,7 +36,7 @@ from tallyhouse.schemas import (
 )
 from tallyhouse.session import scratch_path
 from tallyhouse.sources.extract import distinct_lines
-from tallyhouse.sources.store import Warehouse
+from tallyhouse.sources.store import Change, Warehouse
 
 NDS_ENTITIES = {
     "nds_customers": ("customer_id", ["customer_type", "gender"]),
@@ -50,6 +50,9 @@ DDS_DIMENSIONS = {
     "dim_branch": ("branch_id", ["branch_code", "city"]),
     "dim_date": ("date_id", ["date"]),
 }
+# How the large tables are divided: staged sales by month, the fact by runs of
+# 32 date ids, which are given in the order of the dates.
+TABLE_PARTS = {"sales_data": "year * 100 + month", "fact_sales": "date_id div 32"}
 TABLE_ORDER = [
     ("staging", "sales_data"),
     ("nds", "nds_customers"),
@@ -92,6 +95,10 @@ def _check_entities(entities: dict[str, tuple[str, list[str]]], fact_name: str):
     return check
 
 
+def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    return Warehouse(spark, root, TABLE_PARTS)
+
+
 def empty_staging(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], STAGING_SCHEMA)
 
@@ -167,7 +174,7 @@ def append_strict(wh: Warehouse, delivery: DataFrame) -> DataFrame:
     known = invoice_faults(rows, wh.read("staging", "sales_data"), "already staged")
     faults = _stored(wh, found.unionByName(known).distinct(), "faults")
     if faults.isEmpty():
-        wh.append("staging", {"sales_data": staged_rows(rows)})
+        wh.change("staging", {"sales_data": staged_rows(rows)})
     return faults
 
 
@@ -186,7 +193,7 @@ def append_new_sales(wh: Warehouse, delivery: DataFrame) -> DataFrame:
     new = _stored(wh, staged_columns(judged.where("reason = ''")), "new-sales")
     refused = judged.where("reason <> ''").select(*DELIVERY_COLUMNS, *EXTRACT_COLUMNS, "reason")
     incomplete = distinct_lines(delivery.where(missing_count(EXTRACT_COLUMNS) > 0)).withColumn("reason", F.lit("missing cells"))
-    wh.append("staging", {"sales_data": new, "quarantine": refused.unionByName(incomplete.select(*refused.columns))})
+    wh.change("staging", {"sales_data": new, "quarantine": refused.unionByName(incomplete.select(*refused.columns))})
     return new
 
 
@@ -210,6 +217,35 @@ def star_layer(wh: Warehouse) -> dict[str, DataFrame]:
     return wh.replace_layer("dds", build_star(nds), validate=_check_entities(DDS_DIMENSIONS, "fact_sales"))
 
 
+def correct_staging(wh: Warehouse, sales: DataFrame, refused: DataFrame) -> None:
+    """Put ``sales``, one row an invoice id, in the place of the staged ones with their ids, and add the ``refused`` lines to the quarantine.
+
+    Only the months that lose or get a sale are written again.
+    """
+    sales = _stored(wh, sales, "corrected")
+    require_empty(key_violations(sales, ["invoice_id"]), "corrected sales primary key")
+    wh.change("staging", {"quarantine": refused}, {"sales_data": Change(sales, sales, "invoice_id")})
+
+
+def update_star(wh: Warehouse, sales: DataFrame) -> None:
+    """Bring the star up to date with changed or new ``sales``, one staging row an invoice id.
+
+    Every dimension row keeps its id, so saved filters stay right; members that
+    are new get ids after the largest.  Fact rows of other sales stay as they
+    are, and only the parts of the fact that lose or get a row are written again.
+    """
+    sales = _stored(wh, sales, "changed-sales")
+    star = read_star(wh)
+    added = {name: _stored(wh, rows, name) for name, rows in new_dimension_rows(star, sales).items()}
+    dims = {name: star[name].unionByName(rows) for name, rows in added.items()}
+    fact = _stored(wh, fact_rows(sales, dims), "changed-facts")
+
+    def check(tables: dict[str, DataFrame]) -> None:
+        _check_entities(DDS_DIMENSIONS, "fact_sales")({**tables, "fact_sales": fact})
+
+    wh.change("dds", added, {"fact_sales": Change(fact, sales, "invoice_id")}, validate=check)
+
+
 def read_star(wh: Warehouse) -> dict[str, DataFrame]:
     return {name: wh.read("dds", name) for name in list(DDS_DIMENSIONS) + ["fact_sales"]}
 
@@ -236,7 +272,7 @@ def table_counts(wh: Warehouse) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, extract: DataFrame, root: str) -> DataFrame:
     """Rebuild the whole warehouse in stage order and report every table's row count."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     reset_warehouse(wh)
     load_staging(wh, extract)
     normalize_layer(wh)

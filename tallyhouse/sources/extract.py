@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import sys
 
 from pyspark import cloudpickle
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import null_if_missing
 from tallyhouse.schemas import DELIVERY_COLUMNS, EXTRACT_COLUMNS, extract_text_schema
+from tallyhouse.sources.files import files_below
 
 # Functions of this module run inside Python workers; ship them by value so
 # executors need not have the package installed.
@@ -37,9 +39,8 @@ def bind_by_position(table: DataFrame) -> DataFrame:
 
 def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
     """A digest of the names, sizes and times of a table's files, which changes when the table does."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir.rstrip('/')}/{name}.parquet")
-    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
-    return str(files.agg(F.count(F.lit(1)), F.sum(each)).first())
+    files = files_below(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+    return hashlib.sha256(repr(files).encode()).hexdigest()
 
 
 def read_csv_deliveries(spark: SparkSession, path: str) -> DataFrame:
