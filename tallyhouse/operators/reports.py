@@ -8,8 +8,6 @@ each task before the shuffle.  Sums of money are exact decimals; averages are
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -309,16 +307,3 @@ def return_share_by_line(star: DataFrame) -> DataFrame:
         gross.alias("gross_value"),
         F.when(gross != 0, returned.cast("double") / gross.cast("double")).alias("return_rate"),
     )
-
-
-def dashboard(star: Callable[..., DataFrame], month: int = 1, customer_id: int = 4) -> dict[str, DataFrame]:
-    """Every result behind the sales dashboard; ``star`` gives the star view with the columns named."""
-    daily = avg_sale_by_day(star("date", "total"))
-    return {
-        "sales_by_city_payment": sales_by_city_payment(star("city", "payment_method", "total")),
-        "sales_by_branch": sales_by_branch(star("city", "branch_code", "total")),
-        "avg_sale_by_day": daily,
-        "daily_extremes": daily_extremes(daily),
-        "rating_by_product_line": rating_by_product_line(star("month", "product_line", "rating"), month),
-        "segment_sales_by_product_line": segment_sales_by_product_line(star("customer_id", "product_line", "total"), customer_id),
-    }

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_date, parse_time, round_to, weekday_name
+from tallyhouse.operators import dashboard as D
 from tallyhouse.operators import reports as R
 from tallyhouse.operators.cleaning import checked_lines, complete_rows, incomplete_lines, with_parsed
 from tallyhouse.operators.normalize import unmatched_sales as unmatched
@@ -24,16 +25,18 @@ from tallyhouse.operators.quality import (
     NEGATIVE_CHECK,
     NULL_CHECK,
     audit_trend as audit_trend_report,
+    contradicting_amounts,
     count_check,
     quarantine_by_store,
     quality_report,
     raw_total,
     single_check,
 )
+from tallyhouse.operators.spelling import standardize_spellings as unified
 from tallyhouse.plans import refresh as B
 from tallyhouse.schemas import EXTRACT_COLUMNS, LAYERS, MEASURE_TYPES, TEXT_LIMITS
 from tallyhouse.session import scratch_path
-from tallyhouse.sources.extract import bind_by_position, distinct_lines, read_deliveries, read_table, table_state
+from tallyhouse.sources.extract import DELIVERY_TABLES, bind_by_position, distinct_lines, read_deliveries, read_table, table_state
 from tallyhouse.sources.jdbc import staging_roundtrip
 from tallyhouse.sources.store import Warehouse
 
@@ -433,25 +436,26 @@ def return_share_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_data(spark: SparkSession, data_dir: str, month: int = 1, customer_id: int = 4) -> DataFrame:
     """One summary row per dashboard result: its name, row count and summed measure."""
-    results = R.dashboard(lambda *columns: _star(spark, data_dir, *columns), month, customer_id)
-    measures = {
-        "sales_by_city_payment": "total_sales",
-        "sales_by_branch": "total_sales",
-        "avg_sale_by_day": "avg_total",
-        "daily_extremes": "avg_total",
-        "rating_by_product_line": "sum_rating",
-        "segment_sales_by_product_line": "total_sales",
-    }
-    parts = [
-        df.agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows"),
-            F.sum(F.col(measures[name]).cast("double")).alias("measure_sum"),
-        ).select(F.lit(name).alias("result"), "rows", "measure_sum")
-        for name, df in results.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    columns = ["city", "payment_method", "branch_code", "month", "day", "customer_id", "product_line", "total", "rating"]
+    return D.dashboard_totals(D.dashboard(_star(spark, data_dir, *columns), month, customer_id))
+
+
+def linked_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five reports in which what is selected in one filters all others."""
+    return D.linked_dashboard(_star(spark, data_dir, *D.LINKED_KEYS, "total", "rating"))
+
+
+def standardize_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean staging with one spelling for each value; normalized layer and star are rebuilt from it."""
+    wh = warehouse(spark, data_dir, "staging").copy(scratch_path(spark, "unified-warehouse"))
+    staged = {"sales_data": unified(wh.read("staging", "sales_data")), "quarantine": wh.read("staging", "quarantine")}
+    wh.replace_layer("staging", staged)
+    B.normalize_layer(wh)
+    B.star_layer(wh)
+    return wh.read("staging", "sales_data")
 
 
+def amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered amounts, of either delivery table, that contradict the line's own price and quantity."""
+    extract, resent = (read_deliveries(spark, data_dir, name) for name in DELIVERY_TABLES)
+    return contradicting_amounts(extract.unionByName(resent))

@@ -178,6 +178,71 @@ _TYPE_VIOLATIONS = " UNION ALL ".join(
     ]
 )
 
+# Dimensions that keep their rows and number new members of the merged sales after the largest id.
+def _extended(name: str, old: str, id_col: str, keys: str, order: str, seen: str) -> str:
+    return f"""{name} AS (SELECT {id_col}, {keys} FROM {old} UNION ALL
+    SELECT (SELECT max({id_col}) FROM {old}) + row_number() OVER (ORDER BY {order}), {keys}
+    FROM (SELECT {seen} FROM merged EXCEPT SELECT {keys} FROM {old}))"""
+
+
+_KEPT_IDS = ",\n".join([
+    _extended("customers2", "customers", "customer_id", "customer_type, gender", "gender, customer_type", "customer_type, gender"),
+    _extended("products2", "products", "product_id", "product_line, unit_price", "product_line, unit_price",
+              "product_line, CAST(unit_price AS DECIMAL(10,2)) AS unit_price"),
+    _extended("branches2", "branches", "branch_id", "branch_code, city", "branch_code, city", "branch AS branch_code, city"),
+    _extended("dates2", "dates", "date_id", "full_date", "full_date", '"date" AS full_date'),
+])
+
+_SPELLED = ["branch", "city", "customer_type", "gender", "product_line", "payment_method"]
+_SPELLINGS = ",\n".join(
+    f"""best_{c} AS (SELECT {c} AS text, first_value({c}) OVER (PARTITION BY lower(trim({c}, ' ')) ORDER BY n DESC, {c}) AS spelling
+    FROM (SELECT {c}, count(*) AS n FROM staging GROUP BY {c}))"""
+    for c in _SPELLED
+)
+
+_IMPLIED = {
+    "cogs": "p * q", "tax_5_percent": "p * q / 20", "gross_income": "p * q / 20", "total": "p * q * 21 / 20", "gross_margin_percentage": "100.0 / 21",
+}
+_MISMATCHES = " UNION ALL ".join(
+    f"""SELECT file_name, line_no, '{c}' AS column_name, {c} AS value, CAST(round({implied}, 2) AS DECIMAL(38,2)) AS expected
+    FROM priced WHERE abs(CAST(TRY_CAST(trim({c}, ' ') AS DECIMAL(38,18)) AS DOUBLE) - {implied}) > 0.01 + 1e-9"""
+    for c, implied in _IMPLIED.items()
+)
+
+_LINKED = {
+    "segment": ["customer_type", "gender"], "day": ["month", "day"], "place": ["branch_code", "city", "payment_method"],
+    "segment_line": ["customer_type", "gender", "product_line"], "line": ["product_line"],
+}
+_LINKED_KEYS = ["customer_type", "gender", "product_line", "branch_code", "city", "payment_method", "month", "day"]
+
+
+def _tuple(keys: list[str]) -> str:
+    return "(" + ", ".join(f'"{k}"' for k in keys) + ")"
+
+
+def _linked() -> str:
+    """Each report as a plain query that filters the star by the other four selections."""
+    chosen = ["on_segment AS (SELECT 'Normal' AS customer_type, 'Male' AS gender)"]
+    for report, keys in _LINKED.items():
+        if report != "segment":
+            names = ", ".join(f'"{k}"' for k in keys)
+            chosen.append(f"""all_{report} AS (SELECT {names}, sum(total) AS s FROM star GROUP BY ALL),
+            on_{report} AS (SELECT {names} FROM all_{report} WHERE s * (SELECT count(*) FROM all_{report}) > (SELECT sum(s) FROM all_{report}))""")
+
+    def meets(report: str) -> str:
+        names = ", ".join(f'"{k}"' for k in _LINKED[report])
+        return f"{_tuple(_LINKED[report])} IN (SELECT ({names}) FROM on_{report})"
+
+    parts = []
+    for report, keys in _LINKED.items():
+        shown = ", ".join(f'"{k}"' if k in keys else f'NULL AS "{k}"' for k in _LINKED_KEYS)
+        others = " AND ".join(meets(r) for r in _LINKED if r != report)
+        parts.append(f"""SELECT '{report}' AS report, {shown}, count(*) AS sales, sum(total) AS total_sales, sum(rating) AS sum_rating,
+            {meets(report)} AS selected FROM star WHERE {others} GROUP BY {", ".join(f'"{k}"' for k in keys)}""")
+    return f"{WAREHOUSE_CTES},\n" + ",\n".join(chosen) + "\n" + "\nUNION ALL BY NAME ".join(parts)
+
+
+
 ORACLE_SQL: dict[str, str] = {
     "load_staging_quarantine": CLEAN_STAGING_SQL,
     "stream_staging": CLEAN_STAGING_SQL,
@@ -389,6 +454,31 @@ ORACLE_SQL: dict[str, str] = {
         {_CORRECTION_CTES},
         {_layers('merged')}
         SELECT * FROM fact_sales""",
+    "update_star_keep_ids": f"""WITH {STAGING_CTES},
+        {_CORRECTION_CTES},
+        {_layers('staging')},
+        {_KEPT_IDS}
+        SELECT invoice_id, customer_id, product_id, branch_id, date_id, "time", quantity, CAST(total AS DECIMAL(10,2)) AS total,
+          CAST(tax_5_percent AS DECIMAL(10,2)) AS tax_5_percent, CAST(gross_income AS DECIMAL(10,2)) AS gross_income,
+          CAST(cogs AS DECIMAL(10,2)) AS cogs, CAST(rating AS DECIMAL(3,1)) AS rating, payment_method
+        FROM merged s JOIN customers2 USING (customer_type, gender) JOIN products2 USING (product_line, unit_price)
+        JOIN branches2 b ON s.branch = b.branch_code AND s.city = b.city JOIN dates2 d ON s."date" = d.full_date""",
+    "dashboard_summary": f"""WITH {STAGING_CTES},
+        {_CORRECTION_CTES},
+        {_layers('merged')}
+        SELECT "date", branch_code, city, customer_type, gender, product_line, payment_method, count(*) AS sales, CAST(sum(quantity) AS BIGINT) AS quantity,
+          sum(total) AS total_sales, sum(gross_income) AS gross_income, sum(rating) AS sum_rating
+        FROM star GROUP BY ALL""",
+    "linked_dashboard": _linked(),
+    "standardize_spellings": f"""WITH {STAGING_CTES},
+        {_SPELLINGS}
+        SELECT s.* REPLACE ({", ".join(f"best_{c}.spelling AS {c}" for c in _SPELLED)})
+        FROM staging s {" ".join(f"JOIN best_{c} ON s.{c} = best_{c}.text" for c in _SPELLED)}""",
+    "amount_mismatches": f"""WITH both_tables AS (SELECT * FROM extract_rows UNION ALL BY NAME SELECT * FROM correction_rows),
+        {_lines('lines', 'both_tables')},
+        {_parsed('parsed', 'lines')},
+        priced AS (SELECT *, CAST(p_unit_price AS DOUBLE) AS p, p_quantity AS q FROM parsed WHERE p_unit_price IS NOT NULL AND p_quantity IS NOT NULL)
+        {_MISMATCHES}""",
     "stream_file_quality": f"""WITH {_lines('lines', 'extract_rows')},
         flagged AS (SELECT *, {_ANY_MISSING} AS incomplete, {_PARSE} FROM lines)
         SELECT file_name, max(received_at) AS received_at, count(*) AS lines,

@@ -22,10 +22,11 @@ from tallyhouse.operators.cleaning import (
     staged_rows,
     value_faults,
 )
+from tallyhouse.operators.dashboard import SUMMARY_KEYS, changed_summary
 from tallyhouse.operators.keys import ConstraintViolation, key_violations, orphan_rows, require_empty
 from tallyhouse.operators.normalize import normalize
 from tallyhouse.operators.quality import log_rows, quality_report
-from tallyhouse.operators.star import build_star, star_view
+from tallyhouse.operators.star import build_star, fact_rows, new_dimension_rows, star_view
 from tallyhouse.schemas import (
     DELIVERY_COLUMNS,
     EXTRACT_COLUMNS,
@@ -50,9 +51,11 @@ DDS_DIMENSIONS = {
     "dim_branch": ("branch_id", ["branch_code", "city"]),
     "dim_date": ("date_id", ["date"]),
 }
-# How the large tables are divided: staged sales by month, the fact by runs of
-# 32 date ids, which are given in the order of the dates.
-TABLE_PARTS = {"sales_data": "year * 100 + month", "fact_sales": "date_id div 32"}
+# How the large tables are divided: sales and their summary by month, the fact
+# by runs of 32 date ids, which are given in the order of the dates.
+TABLE_PARTS = {
+    "sales_data": "year * 100 + month", "fact_sales": "date_id div 32", "dashboard_summary": "year(date) * 100 + month(date)",
+}
 TABLE_ORDER = [
     ("staging", "sales_data"),
     ("nds", "nds_customers"),
@@ -224,7 +227,7 @@ def correct_staging(wh: Warehouse, sales: DataFrame, refused: DataFrame) -> None
     """
     sales = _stored(wh, sales, "corrected")
     require_empty(key_violations(sales, ["invoice_id"]), "corrected sales primary key")
-    wh.change("staging", {"quarantine": refused}, {"sales_data": Change(sales, sales, "invoice_id")})
+    wh.change("staging", {"quarantine": refused}, {"sales_data": Change(sales, sales, ["invoice_id"])})
 
 
 def update_star(wh: Warehouse, sales: DataFrame) -> None:
@@ -243,7 +246,26 @@ def update_star(wh: Warehouse, sales: DataFrame) -> None:
     def check(tables: dict[str, DataFrame]) -> None:
         _check_entities(DDS_DIMENSIONS, "fact_sales")({**tables, "fact_sales": fact})
 
-    wh.change("dds", added, {"fact_sales": Change(fact, sales, "invoice_id")}, validate=check)
+    wh.change("dds", added, {"fact_sales": Change(fact, sales, ["invoice_id"])}, validate=check)
+
+
+def update_summary(wh: Warehouse, sales: DataFrame) -> None:
+    """Bring the star and the dashboard summary that is kept in ``wh`` up to date with changed or new ``sales``.
+
+    Only the summary rows whose sales changed are computed again, from their old
+    values and the changed sales.
+    """
+    sales = _stored(wh, sales, "changed-sales")
+
+    def view() -> DataFrame:
+        star = read_star(wh)
+        return star_view({**star, "fact_sales": star["fact_sales"].join(sales.select("invoice_id"), "invoice_id", "left_semi")})
+
+    before = view()
+    update_star(wh, sales)
+    keys, rows = changed_summary(wh.read("marts", "dashboard_summary"), before, view())
+    change = Change(_stored(wh, rows, "summary-rows"), _stored(wh, keys, "summary-keys"), SUMMARY_KEYS)
+    wh.change("marts", {}, {"dashboard_summary": change})
 
 
 def read_star(wh: Warehouse) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ import hashlib
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import null_if_missing
@@ -79,6 +79,71 @@ def _field_count(line):
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 
+def _numbered_records(batches):
+    """Tell for every line which record of its file it belongs to.
+
+    Each batch has the columns file, start (of the piece of the file that was
+    read together), opened (how many lines with an odd number of quotes the
+    file has before that piece), odd (whether this line has), received_at and
+    line.  Lines of a piece come in order.  A record goes on as long as the
+    quotes so far are odd.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    piece, place, toggled = None, 0, 0
+    for batch in batches:
+        file, start, opened, odd = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
+        line_no, before = np.empty(len(batch), np.int64), np.empty(len(batch), np.int64)
+        edges = np.flatnonzero((start[1:] != start[:-1]) | (file[1:] != file[:-1])) + 1
+        for at, end in zip([0, *edges], [*edges, len(batch)]):
+            if at == end:
+                continue
+            if piece != (file[at], start[at]):
+                piece, place, toggled = (file[at], start[at]), 0, opened[at]
+            own = odd[at:end]
+            before[at:end] = toggled + np.cumsum(own) - own
+            line_no[at:end] = start[at] + place + np.arange(end - at)
+            place, toggled = place + end - at, before[end - 1] + odd[end - 1]
+        # Records of one line have no number; the n-th record of several lines has the number n.
+        opens = (before % 2 == 0) & odd
+        record = pa.array((before + 1) // 2 + opens, mask=(before % 2 == 0) & ~odd)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(line_no), record, batch.column(4), batch.column(5)], ["file", "line_no", "record", "received_at", "line"]
+        )
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files: (file, line_no, received_at, text), header and empty lines left out.
+
+    Files are read as plain lines, in pieces that go to different tasks, however
+    large a file is.  Quotes are counted for each piece first, so a task knows
+    whether its piece begins inside a quoted cell.  Only lines of records with
+    line breaks in a cell move between tasks, to be put together.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("odd"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"), F.col("value").alias("line"),
+    )
+    pieces = lines.groupBy("file", "start").agg(F.count_if("odd").alias("_odd"))
+    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    opened = pieces.select("file", "start", "_odd", F.coalesce(F.sum("_odd").over(before), F.lit(0)).alias("opened"))
+    unclosed = F.raise_error(F.concat(F.lit("a quoted cell is never closed in "), "file"))
+    last = F.row_number().over(Window.partitionBy("file").orderBy(F.desc("start"))) == 1
+    opened = opened.withColumn("opened", F.when(last & ((F.col("opened") + F.col("_odd")) % 2 == 1), unclosed.cast("bigint")).otherwise(F.col("opened")))
+    # One row for each piece of a file, so at most one for each task.
+    placed = lines.join(F.broadcast(opened.drop("_odd")), ["file", "start"]).select("file", "start", "opened", "odd", "received_at", "line")
+    numbered = placed.mapInArrow(_numbered_records, "file string, line_no long, record long, received_at timestamp_ntz, line string")
+    alone = numbered.where("record IS NULL").select("file", "line_no", "received_at", F.col("line").alias("text"))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    joined = numbered.where("record IS NOT NULL").groupBy("file", "record", "received_at").agg(parts.alias("_parts")).select(
+        "file", F.col("_parts")[0]["line_no"].alias("line_no"), "received_at", F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text")
+    )
+    text = F.regexp_replace("text", "\r$", "")
+    return alone.unionByName(joined).where("line_no > 0").select("file", "line_no", "received_at", text.alias("text")).where("text <> ''")
+
+
 def _open(path: str):
     """Open a file Spark listed (local, HDFS or object store) for reading."""
     import pyarrow.fs as pafs
@@ -89,21 +154,21 @@ def _open(path: str):
     return fs.open_input_stream(inner)
 
 
-def _first_lines(batches):
-    """(file, header) for each path: reads a file only up to its first line break."""
+def _headers(batches):
+    """(file, header) for each path: reads a file only up to the first line break outside quotes."""
     import pandas as pd
 
     for pdf in batches:
         headers = []
         for path in pdf["path"]:
-            head = b""
+            head, end = b"", -1
             with _open(path) as stream:
-                while b"\n" not in head:
-                    chunk = stream.read(65536)
-                    if not chunk:
-                        break
+                while end < 0 and (chunk := stream.read(65536)):
                     head += chunk
-            headers.append(head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8", "replace"))
+                    end = head.find(b"\n")
+                    while end >= 0 and head.count(b'"', 0, end) % 2:
+                        end = head.find(b"\n", end + 1)
+            headers.append(head[: end if end >= 0 else None].rstrip(b"\r").decode("utf-8", "replace"))
         yield pd.DataFrame({"file": pdf["path"], "header": headers})
 
 
@@ -112,10 +177,10 @@ def header_widths(spark: SparkSession, path: str) -> DataFrame:
 
     Only the file listing is scanned (the binary-file source reads no content
     when its content column is not selected); each task then reads its files
-    up to their first line break, so the check costs one small read per file.
+    up to the end of their headers, so the check costs one small read per file.
     """
     files = spark.read.format("binaryFile").load(path).select("path")
-    headers = files.mapInPandas(_first_lines, "file string, header string")
+    headers = files.mapInPandas(_headers, "file string, header string")
     return headers.select("file", _field_count(F.col("header")).alias("columns"))
 
 
@@ -126,9 +191,9 @@ def read_sales_csv(spark: SparkSession, path: str, check_header: bool = True, wi
     the missing-value tokens become null and all other text is kept exactly.
     A short line is padded with nulls (and so later dropped as incomplete); a
     line with more than 17 fields fails the read instead of losing its extra
-    fields.  A file whose header does not have 17 columns fails the read.
-    A quoted cell may hold line breaks; so each file is read by one task, and
-    the files are spread over the cluster.
+    fields.  A file whose header does not have 17 columns fails the read, and so
+    does one whose last quoted cell is never closed.  A quoted cell may hold line
+    breaks.  Large files are read by many tasks.
     """
     if check_header:
         bad = header_widths(spark, path).where(F.col("columns") != len(EXTRACT_COLUMNS))
@@ -136,28 +201,16 @@ def read_sales_csv(spark: SparkSession, path: str, check_header: bool = True, wi
         if offending:
             names = ", ".join(f"{r['file']} ({r['columns']} columns)" for r in offending)
             raise ExtractFileError(f"header must have {len(EXTRACT_COLUMNS)} columns: {names}")
-    schema = extract_text_schema().add("_corrupt_record", "string")
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", True)
-        .csv(path)
-    )
+    schema = ", ".join(f"`{c}` string" for c in [*EXTRACT_COLUMNS, "_corrupt_record"])
+    options = {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "quote": '"', "escape": '"', "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1",
+    }
+    records = csv_records(spark, path).withColumn("_cells", F.from_csv("text", schema, options))
+    raw = records.select(F.col("file").alias("file_name"), "line_no", "received_at", "_cells.*")
     too_long = F.col("_corrupt_record").isNotNull() & (_field_count(F.col("_corrupt_record")) > len(EXTRACT_COLUMNS))
     message = F.concat(F.lit(f"line with more than {len(EXTRACT_COLUMNS)} fields: "), F.col("_corrupt_record"))
     first, *rest = EXTRACT_COLUMNS
     guarded = F.when(too_long, F.raise_error(message)).otherwise(null_if_missing(F.col(first)))
-    origin = [
-        F.col("_metadata.file_path").alias("file_name"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-    ]
     cells = [guarded.alias(first), *[null_if_missing(F.col(c)).alias(c) for c in rest]]
-    return raw.select(*(origin if with_delivery else []), *cells)
+    return raw.select(*(DELIVERY_COLUMNS if with_delivery else []), *cells)

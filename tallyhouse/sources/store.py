@@ -32,11 +32,11 @@ Folders = dict[str, list[tuple[str, str]]]
 
 
 class Change(NamedTuple):
-    """``rows`` that take the place of those whose ``key`` is among ``gone``."""
+    """``rows`` that take the place of those whose ``key`` columns are among ``gone``."""
 
     rows: DataFrame
     gone: DataFrame
-    key: str
+    key: list[str]
 
 
 class Warehouse:
@@ -137,8 +137,8 @@ class Warehouse:
         written = dict(added)
         for name, change in (changed or {}).items():
             part = self._part(name).alias(_PART)
-            ids = change.gone.select(change.key).distinct()
-            held = self.read(layer, name).select(change.key, part).join(ids, change.key, "left_semi").select(_PART)
+            ids = change.gone.select(*change.key).distinct()
+            held = self.read(layer, name).select(*change.key, part).join(ids, change.key, "left_semi").select(_PART)
             touched = {row[0] for row in held.union(change.rows.select(part)).distinct().collect()}  # one row a part
             old = [folder for own, folder in before[name] if own in touched]
             after[name] = [(own, folder) for own, folder in before[name] if own not in touched]
