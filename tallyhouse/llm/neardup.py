@@ -13,8 +13,9 @@ that the first round has left in different groups.  It compares them by longer
 signatures, so that few pairs just below the limit reach the full comparison.
 
 Where more sets share a prefix than a set has neighbours, its neighbours are
-not all its candidates.  There all sets are compared with all others, in blocks
-spread over the tasks, and only the links that join groups leave a task.
+not all its candidates.  There all signatures of similar sizes are compared, in
+blocks spread over the tasks.  Sets that resemble one of another group are then
+compared in full, and only the links that join groups leave a task.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common import bounded_side, saved
@@ -34,7 +35,7 @@ from tallyhouse.session import shuffle_partitions
 ORDERS, DEPTH = 12, 8
 NEAR = 32
 SHARED = 2  # values of an order that all sets of a crowd have in common
-BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 20
+BLOCK_SETS, BLOCK_SHINGLES, BLOCK_SIGNATURES = 512, 1 << 20, 4096
 SHORT, LONG = ORDERS * DEPTH, 3 * ORDERS * DEPTH  # values of a signature in the first and in the second round
 MASKS = mix(np.arange(1, LONG + 1, dtype=np.uint64)).astype(np.uint32)
 PROFILE = "doc_id long, n_shingles long, set_key binary, signature binary"
@@ -171,12 +172,58 @@ def confirm(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFra
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def in_blocks(rows: DataFrame, keys: list[str], blocks: Column, wanted: str) -> DataFrame:
+    """The ``rows`` of each crowd, those with equal ``keys``, dealt to pairs of blocks (one, two) that are compared on their own.
+
+    ``blocks`` is an aggregate that says how many blocks a crowd needs, and
+    ``wanted`` a condition on its count n and its lowest and highest group.
+    """
+    crowds = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"), F.ceil(blocks).cast("int").alias("blocks"))
+    crowds = bounded_side(saved(crowds.where(f"low < high AND {wanted}").select(*keys, "blocks"), "crowds"))
+    dealt = rows.join(crowds, keys).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.withColumns({"one": F.least("block", "_other"), "two": F.greatest("block", "_other")}).drop("_other", "blocks")
+
+
+def look_alikes(rows: DataFrame, percent: int) -> DataFrame:
+    """The ``rows`` (place, start, id, group, size, signature, crowds) of crowds whose signature resembles that of another group's set.
+
+    Sets that are alike differ little in size, so only sets of the same or the
+    next band of sizes are compared.  ``crowds`` has a bit for each order in which
+    the set is in a crowd: two sets that meet in several orders count in the first.
+    """
+    least = least_alike(percent, SHORT)
+
+    def compare(table: pa.Table) -> pa.Table:
+        group = table.column("group").to_numpy()
+        signs = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(len(group), -1)
+        seen = np.zeros(len(group), bool)
+        crowds, place = table.column("crowds").to_numpy(), table.column("place")[0].as_py()
+        starts = signs[:, : ORDERS * DEPTH].reshape(len(group), ORDERS, DEPTH)[:, :place, :SHARED]
+        earlier = (crowds[:, None] >> np.arange(place)) & 1 > 0
+        for a in range(len(group) - 1):
+            alike = np.flatnonzero(group[a + 1 :] != group[a]) + a + 1
+            alike = alike[np.count_nonzero(signs[alike] == signs[a], axis=1) >= least * SHORT]
+            if place and len(alike):
+                alike = alike[~((starts[alike] == starts[a]).all(2) & earlier[a]).any(1)]
+            seen[alike] = True
+            seen[a] |= len(alike) > 0
+        return table.select(["place", "start", "id"]).filter(pa.array(seen))
+
+    band = F.floor(F.log("size") / -np.log(percent / 100)).cast("int")
+    banded = rows.withColumn("band", F.explode(F.array(band, band + 1)))
+    dealt = in_blocks(banded, ["place", "start", "band"], F.count(F.lit(1)) / BLOCK_SIGNATURES, "n > 1")
+    found = dealt.select("place", "start", "band", "one", "two", "id", "group", "signature", "crowds").groupBy("place", "start", "band", "one", "two")
+    return found.applyInArrow(compare, "place int, start binary, id long").distinct()
+
+
 def crowded_links(sets: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """Links (a, b) that join different groups within crowds, from comparing all sets of a crowd.
+    """Links (a, b) that join different groups within crowds.
 
     ``sets`` is (id, group, size, signature).  A crowd is a run of more than
-    ``NEAR`` sets that begin alike in one order.  Its sets are dealt to blocks,
-    and each pair of blocks is compared on its own.
+    ``NEAR`` sets that begin alike in one order.  All its signatures are compared
+    with one another; only the sets that resemble one of another group meet
+    in full.
     """
     least = least_alike(percent, SHORT)
 
@@ -210,17 +257,18 @@ def crowded_links(sets: DataFrame, docs: DataFrame, k: int, percent: int) -> Dat
         return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
 
     starts = F.array(*[F.substring("signature", o * 2 * DEPTH + 1, 2 * SHARED) for o in range(ORDERS)])
-    rows = sets.select("id", "group", "size", F.posexplode(starts).alias("place", "start"))
-    crowds = rows.groupBy("place", "start").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"), F.min("group").alias("low"), F.max("group").alias("high"))
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    crowds = bounded_side(saved(crowds.where((F.col("n") > NEAR) & (F.col("low") < F.col("high"))).select("place", "start", blocks.alias("blocks")), "crowds"))
-    dealt = rows.join(crowds, ["place", "start"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    # A set meets each block once; the smaller and the larger block number name the comparison.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = dealt.select("id", "place", "start", "block", other)
-    dealt = dealt.select("id", "place", "start", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    full = dealt.join(sets.select("id", "group", "signature"), "id").join(texts, "id")
+    rows = sets.select("id", "group", F.posexplode(starts).alias("place", "start"))
+    large = rows.groupBy("place", "start").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    large = bounded_side(saved(large.where((F.col("n") > NEAR) & (F.col("low") < F.col("high"))).select("place", "start"), "large"))
+    crowded = saved(rows.select("id", "place", "start").join(large, ["place", "start"]), "crowded")
+    places = crowded.groupBy("id").agg(F.bit_or(F.expr("1 << place")).alias("crowds"))
+    alike = saved(look_alikes(crowded.join(sets.join(places, "id"), "id"), percent), "alike")
+    involved = bounded_side(saved(alike.select("id").distinct(), "alike-ids"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(involved, "id")
+    rows = alike.join(sets.join(involved, "id"), "id")
+    blocks = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)
+    full = in_blocks(rows, ["place", "start"], blocks, "n > 1").join(texts, "id")
+    full = full.select("place", "start", "one", "two", "block", "id", "group", "signature", "text")
     return full.groupBy("place", "start", "one", "two").applyInArrow(compare, "a long, b long").distinct()
 
 
