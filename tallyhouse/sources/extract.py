@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import null_if_missing
 from tallyhouse.schemas import DELIVERY_COLUMNS, EXTRACT_COLUMNS, extract_text_schema
+from tallyhouse.session import scratch_path
 from tallyhouse.sources.files import files_below
 
 # Functions of this module run inside Python workers; ship them by value so
@@ -47,8 +48,12 @@ def read_csv_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """CSV files as a delivery table: the cells with each record's file, place and the file's time.
 
     ``line_no`` rises with the records of a file and is unique, but has gaps.
+    The files are parsed once, into a table in the scratch folder, as a load reads
+    its lines several times.
     """
-    return read_sales_csv(spark, path, with_delivery=True)
+    table = scratch_path(spark, "csv-deliveries")
+    read_sales_csv(spark, path, with_delivery=True).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -206,8 +211,9 @@ def read_sales_csv(spark: SparkSession, path: str, check_header: bool = True, wi
         "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "quote": '"', "escape": '"', "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1",
     }
-    records = csv_records(spark, path).withColumn("_cells", F.from_csv("text", schema, options))
-    raw = records.select(F.col("file").alias("file_name"), "line_no", "received_at", "_cells.*")
+    # As a generator's output the cells are parsed once; filters on them would otherwise repeat the parsing for each cell.
+    cells_of = F.inline(F.array(F.from_csv("text", schema, options)))
+    raw = csv_records(spark, path).select(F.col("file").alias("file_name"), "line_no", "received_at", cells_of)
     too_long = F.col("_corrupt_record").isNotNull() & (_field_count(F.col("_corrupt_record")) > len(EXTRACT_COLUMNS))
     message = F.concat(F.lit(f"line with more than {len(EXTRACT_COLUMNS)} fields: "), F.col("_corrupt_record"))
     first, *rest = EXTRACT_COLUMNS
