@@ -9,7 +9,9 @@ from tallyhouse.llm.language import UNDETERMINED, predict_language, train_langua
 from tallyhouse.llm.lm_score import CLASSES, forward, score_documents, split_codes, train_network, windows
 from tallyhouse.llm.quality import score_quality, train_quality_model
 from tallyhouse.llm.queries import document_languages, document_quality, document_toxicity
-from tallyhouse.llm.toxicity import kernel, score_toxicity, text_words, train_toxicity_model
+from tallyhouse.llm.toxicity import (
+    fit_toxicity, kernel, length_norm, passage_scores, passage_text, score_toxicity, split_words, subsequences, text_scores, train_toxicity_model,
+)
 
 ODD_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double"
 ODD = [(1, None, None, None, None, 0.5), (2, "", "en", "a", 0, None), (3, "12 34 !!", "en", None, 8, None), (3, "12 34 !!", "en", None, 8, None), (None, "word " * 50_000, "en", "a", 1, None)]
@@ -53,6 +55,7 @@ def test_toxicity_of_unseen_documents(spark, tables):
     toxic, clean = pairs[pairs["truth"] == 1]["score"].to_numpy(), pairs[pairs["truth"] == 0]["score"].to_numpy()
     assert (toxic[:, None] > clean[None]).mean() > 0.8
     assert (clean >= 0.7).mean() < 0.03
+    assert (toxic >= 0.7).sum() >= 15  # of 18
 
 
 def test_odd_rows_get_defined_results(spark, odd, tables):
@@ -73,14 +76,49 @@ def test_kernel_tolerates_gaps_and_inserted_characters():
     # Made-up insult spellings.
     close, far = kernel(["idxiot", "idiiot"], ["idiot"]).min(), kernel(["edition", "table"], ["idiot"]).max()
     assert close > 0.5 > far
-    assert text_words("I-D.I0OT, a b c d") [:1] == ["idiot"] and "abcd" in text_words("x a b c d x")[-1]
+    assert words_of("I-D.I0OT, a b c d") == ["idiot", "abcd"] and words_of("you f**k. No") == ["you", "fk", "no"]
+    assert "".join(words_of("x" * 100)) == "x" * 100
+
+
+def words_of(text):
+    words = split_words([text])
+    return [passage_text(words, k, 1) for k in range(len(words.start))]
+
+
+def test_insults_of_two_ordinary_words_are_learned():
+    # Made up: harmful texts hold both words side by side, harmless ones hold them apart.
+    r = np.random.default_rng(4)
+    usual = ["".join(r.choice(list("abdeghilnorstu"), 5)) for _ in range(60)]
+
+    def text(toxic):
+        words = list(r.choice(usual, 40))
+        words[9:9], words[25:25] = (["get", "lost"], []) if toxic else (["get"], ["lost"])
+        return " ".join(words[:20]) + ". " + " ".join(words[20:]) + "."
+
+    label = np.arange(240) % 2
+    model = fit_toxicity(label, [text(k) for k in label], np.ones(240))
+    scores = text_scores([text(k) for k in label] + [None, "", "12 !"], model)
+    assert ((scores[:240] > 0.5) == label).mean() > 0.95 and (scores[240:] < 0.5).all()
+
+
+def test_running_sums_equal_the_machine_on_each_passage():
+    weights = np.random.default_rng(1).standard_normal(1 << 16).astype(np.float32)
+    words = split_words(["One two. Three", None, "four five six"])
+    scores, length = passage_scores(words, weights, 0.5)
+    for k, (score, n) in enumerate(zip(scores, length)):
+        inside = [m for m in (1, 2) if k + m <= len(scores) and words.sentence[k] == words.sentence[k + m - 1]]
+        plain = {}
+        for m in inside:
+            _, feature, value = subsequences([passage_text(words, k, m)])
+            plain[m] = value @ weights[feature] + 0.5
+        assert score == pytest.approx(max(plain.values()), abs=1e-4) and plain[n] == max(plain.values())
 
 
 def test_kernel_equals_the_sum_over_all_triples():
     from itertools import combinations
 
     def triples(word):
-        word, out = f"^{word}$", {}
+        word, out = f" {word} ", {}
         for i, j, k in combinations(range(len(word)), 3):
             if j - i <= 3 and k - j <= 3:
                 key = word[i] + word[j] + word[k]
@@ -91,7 +129,7 @@ def test_kernel_equals_the_sum_over_all_triples():
         return sum(v * b.get(t, 0) for t, v in a.items())
 
     a, b = triples("banana"), triples("bandana")
-    assert kernel(["banana"], ["bandana"])[0, 0] == pytest.approx(dot(a, b) / (dot(a, a) * dot(b, b)) ** 0.5, abs=1e-3)
+    assert kernel(["banana"], ["bandana"])[0, 0] == pytest.approx(dot(a, b) / np.prod(length_norm(np.array([8, 9]))), abs=1e-3)
 
 
 def test_score_is_the_sum_of_token_probabilities(spark, odd):
