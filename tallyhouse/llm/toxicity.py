@@ -355,7 +355,7 @@ def fit_machine(groups: list[Words], toxic: np.ndarray, landmarks: int = 400, ro
         worst = dict.fromkeys(p for _, p in sorted(mistaken, reverse=True))
         often = Counter(p for _, p in mistaken)
         good.update({p: often[p] for p in list(worst)[:hard] if p not in good})
-        bad = Counter(p for _, p in seen)
+        bad = Counter(p for _, p in sorted(seen))
     return weights.astype(np.float32), bias
 
 
