@@ -18,3 +18,12 @@ def test_only_lines_whose_invoice_id_occurs_again_are_moved(spark, monkeypatch):
     assert {(r["invoice_id"], r["reason"]) for r in checked.where("reason <> ''").collect()} == {("id-7", "invoice_id on 2 lines")}
     assert checked.count() == 52
     assert stored["repeated-lines"].count() == 3
+
+
+def test_dividing_a_table_by_month_moves_no_row(spark, tmp_path):
+    wh = B.open_warehouse(spark, str(tmp_path))
+    sales = [sale(invoice_id=f"id-{i}", date=f"{1 + i % 2}/5/2019") for i in range(20)]
+    rows = cleaning.staged_rows(deliveries(spark, sales).repartition(2)).withColumn("weekday", F.spark_partition_id().cast("string"))
+    wh.replace_layer("staging", {"sales_data": rows})
+    files = wh.read("staging", "sales_data").groupBy(F.input_file_name()).agg(F.count_distinct("weekday").alias("n"), F.count_distinct("month").alias("m"))
+    assert [(r["n"], r["m"]) for r in files.collect()] == [(1, 1)] * 4
