@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import conform_decimal, conform_text, surrogate_keys
 from tallyhouse.schemas import MEASURE_TYPES, NDS_SALES_COLUMNS, layer_limit
+from tallyhouse.session import saved
 
 # Customer segments are numbered by (gender, customer_type), which gives the
 # fixed dashboard labels 1 Female Member, 2 Female Normal, 3 Male Member,
@@ -109,7 +110,8 @@ def normalize(staging: DataFrame) -> dict[str, DataFrame]:
     """All five tables of the normalized layer.
 
     The four entities are independent; their numbering jobs are submitted
-    side by side.
+    side by side.  They are stored before the sales join them: the join then
+    knows how small they are and never moves the sales.
     """
     builders = {
         "nds_customers": nds_customers,
@@ -118,7 +120,7 @@ def normalize(staging: DataFrame) -> dict[str, DataFrame]:
         "nds_dates": nds_dates,
     }
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
-        futures = {name: pool.submit(build, staging) for name, build in builders.items()}
+        futures = {name: pool.submit(lambda b=build, n=name: saved(b(staging), n)) for name, build in builders.items()}
         entities = {name: f.result() for name, f in futures.items()}
     sales = nds_sales(staging, entities["nds_customers"], entities["nds_products"], entities["nds_branches"],
                       entities["nds_dates"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.keys import conform_text, new_members, surrogate_keys
 from tallyhouse.operators.normalize import BRANCH_KEY, CUSTOMER_ORDER, PRODUCT_KEY, natural_keys, nds_sales
 from tallyhouse.schemas import FACT_COLUMNS, STAR_COLUMNS, layer_limit
+from tallyhouse.session import saved
 
 
 def _dds_text(name: str, limit_of: str | None = None):
@@ -52,7 +53,8 @@ def fact_sales(nds: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFra
 
     Each entity is joined to its dimension on the natural key to get a small
     old-id to new-id map; the fact then joins the four maps on ids, so the
-    large side is joined only to dimension-sized tables.
+    large side is joined only to dimension-sized tables.  The maps are stored
+    first, as the size of a join is only guessed, and far too high.
     """
     maps = {
         "customer_id": _id_map(nds["nds_customers"], dims["dim_customer"], "customer_id",
@@ -61,8 +63,10 @@ def fact_sales(nds: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFra
         "branch_id": _id_map(nds["nds_branches"], dims["dim_branch"], "branch_id", BRANCH_KEY, BRANCH_KEY),
         "date_id": _id_map(nds["nds_dates"], dims["dim_date"], "date_id", ["full_date"], ["date"]),
     }
+    with ThreadPoolExecutor(max_workers=len(maps)) as pool:
+        stored = dict(zip(maps, pool.map(saved, maps.values(), maps)))
     fact = nds["nds_sales"]
-    for id_col, m in maps.items():
+    for id_col, m in stored.items():
         fact = fact.join(m, id_col).withColumn(id_col, F.col(f"_new_{id_col}")).drop(f"_new_{id_col}")
     return fact.select(*FACT_COLUMNS)
 
@@ -76,7 +80,7 @@ def build_star(nds: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "dim_date": (dim_date, "nds_dates"),
     }
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
-        futures = {name: pool.submit(build, nds[source]) for name, (build, source) in builders.items()}
+        futures = {name: pool.submit(lambda b=build, s=source, n=name: saved(b(nds[s]), n)) for name, (build, source) in builders.items()}
         dims = {name: f.result() for name, f in futures.items()}
     return {**dims, "fact_sales": fact_sales(nds, dims)}
 

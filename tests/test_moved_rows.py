@@ -20,6 +20,15 @@ def test_only_lines_whose_invoice_id_occurs_again_are_moved(spark, monkeypatch):
     assert stored["repeated-lines"].count() == 3
 
 
+def test_sales_are_not_shuffled_to_find_their_entities(spark):
+    staging = cleaning.staged_rows(deliveries(spark, [sale(invoice_id=f"id-{i}") for i in range(5)]))
+    nds = normalize(staging)
+    for sales in (nds["nds_sales"], build_star(nds)["fact_sales"]):
+        plan = sales._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+        assert sales.count() == 5
+
+
 def test_dividing_a_table_by_month_moves_no_row(spark, tmp_path):
     wh = B.open_warehouse(spark, str(tmp_path))
     sales = [sale(invoice_id=f"id-{i}", date=f"{1 + i % 2}/5/2019") for i in range(20)]
