@@ -1,111 +1,66 @@
 """Streaming alerts for invoice ids reused on a different line.
 
-A custom stateful operator (``applyInPandasWithState``) keeps, per invoice
-id, at most its two earliest distinct complete lines in the order
-(received_at, file_name, line_no).  The alert row of an invoice is emitted when
-its second line is first known, and again only if an earlier line turns up
-later; the sink keeps the latest row per invoice, so each invoice has one
+The place of every complete line is kept beside the stream's checkpoint, one
+folder a micro-batch.  An invoice's alert names its two earliest distinct lines
+in the order (received_at, file_name, line_no).  It is emitted by the
+micro-batch that brings the second line, and again only if an earlier line turns
+up later; the sink keeps the latest row per invoice, so each invoice has one
 alert, also across restarts from the checkpoint.
 """
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyhouse.functions.parsing import missing_count
+from tallyhouse.operators.cleaning import split_by_reuse
 from tallyhouse.schemas import EXTRACT_COLUMNS
 from tallyhouse.streaming.changelog import latest, read_log, write_batch
 
-# Functions of this module run inside Python workers; ship them by value so
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("invoice_id", T.StringType()),
-        T.StructField("first_file", T.StringType()),
-        T.StructField("first_line", T.LongType()),
-        T.StructField("second_file", T.StringType()),
-        T.StructField("second_line", T.LongType()),
-        T.StructField("alerted_at", T.TimestampNTZType()),
-    ]
-)
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("received", T.ArrayType(T.TimestampNTZType())),
-        T.StructField("files", T.ArrayType(T.StringType())),
-        T.StructField("lines", T.ArrayType(T.LongType())),
-    ]
-)
-
-
-def _two_earliest(lines: list[tuple]) -> list[tuple]:
-    """The two earliest distinct (file, line) entries of (received, file, line) tuples."""
-    best: dict[tuple, tuple] = {}
-    for ts, f, n in lines:
-        ident = (f, int(n))
-        if ident not in best or ts < best[ident][0]:
-            best[ident] = (ts, f, int(n))
-    return sorted(best.values())[:2]
 
+def new_alerts(seen: DataFrame, batch_id: int) -> DataFrame:
+    """Alerts of the invoices whose two earliest lines changed with the micro-batch ``batch_id``.
 
-def earliest_two(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge the invoice's new lines into its two earliest lines; emit when the pair changes.
-
-    Each Arrow chunk is folded into the running pair as it arrives, so memory
-    stays bounded by one chunk even when one invoice id has very many lines.
+    ``seen`` has the lines (invoice_id, file_name, line_no, received_at, batch) up to that batch.
     """
-    pair: list[tuple] = []
-    if state.exists:
-        received, files, lines = state.get
-        pair = [(pd.Timestamp(t), f, int(n)) for t, f, n in zip(received, files, lines)]
-    before = [(f, n) for _, f, n in pair]
-    for pdf in batches:
-        chunk = pdf.sort_values(["received_at", "file_name", "line_no"]).drop_duplicates(["file_name", "line_no"])
-        head = [(pd.Timestamp(t), f, int(n)) for t, f, n in
-                zip(chunk["received_at"].head(2), chunk["file_name"].head(2), chunk["line_no"].head(2))]
-        pair = _two_earliest(pair + head)
-    state.update(([t.to_pydatetime() for t, _, _ in pair], [f for _, f, _ in pair], [n for _, _, n in pair]))
-    if len(pair) == 2 and [(f, n) for _, f, n in pair] != before:
-        (_, f1, n1), (t2, f2, n2) = pair
-        yield pd.DataFrame(
-            {
-                "invoice_id": [key[0]],
-                "first_file": [f1],
-                "first_line": [n1],
-                "second_file": [f2],
-                "second_line": [n2],
-                "alerted_at": [t2.to_pydatetime()],
-            }
-        )
+    _, again = split_by_reuse(seen, seen)
+    lines = again.groupBy("invoice_id", "file_name", "line_no").agg(
+        F.min("received_at").alias("received_at"), F.min("batch").alias("batch")
+    )
+    order = Window.partitionBy("invoice_id").orderBy("received_at", "file_name", "line_no")
+    earliest = lines.withColumn("_rank", F.row_number().over(order)).where("_rank <= 2")
+    line = F.struct("received_at", "file_name", "line_no")
+    pairs = earliest.groupBy("invoice_id").agg(
+        F.min(line).alias("one"), F.max(line).alias("two"), F.max("_rank").alias("_lines"), F.max("batch").alias("_batch")
+    )
+    return pairs.where((F.col("_lines") == 2) & (F.col("_batch") == batch_id)).select(
+        "invoice_id",
+        F.col("one.file_name").alias("first_file"),
+        F.col("one.line_no").alias("first_line"),
+        F.col("two.file_name").alias("second_file"),
+        F.col("two.line_no").alias("second_line"),
+        F.col("two.received_at").alias("alerted_at"),
+    )
 
 
 def start_alert_stream(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     complete = lines.where(missing_count(EXTRACT_COLUMNS) == 0).select(
-        "invoice_id", "file_name", "line_no", "received_at"
-    )
-    alerts = complete.groupBy("invoice_id").applyInPandasWithState(
-        earliest_two, ALERT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        "invoice_id", "file_name", F.col("line_no").cast("bigint").alias("line_no"), "received_at"
     )
+    places = f"{checkpoint}/seen"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, batch_id)
+        write_batch(batch, places, batch_id)
+        seen = read_log(batch.sparkSession, places).where(F.col("batch") <= batch_id)
+        write_batch(new_alerts(seen, batch_id), root, batch_id)
 
-    writer = alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = complete.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def current_alerts(spark: SparkSession, root: str) -> DataFrame:
-    log = read_log(spark, root, None)
+    log = read_log(spark, root)
     payload = ["first_file", "first_line", "second_file", "second_line", "alerted_at"]
     return latest(log, ["invoice_id"], F.col("batch"), payload)
