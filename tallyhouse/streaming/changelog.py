@@ -12,20 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.store import WRITE_CONF, settings
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    path = f"{root}/batch={batch_id}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
 
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    with settings(df.sparkSession, WRITE_CONF):
+        df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
-def read_log(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    reader = spark.read.option("basePath", root)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{root}/batch=*")
+
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.option("basePath", root).parquet(f"{root}/batch=*")
 
 
 def latest(log: DataFrame, key: list[str], order: Column, payload: list[str]) -> DataFrame:
