@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.common import sample_by_label
 from tallyhouse.llm.language import UNDETERMINED, predict_language, train_language_model
-from tallyhouse.llm.lm_score import CLASSES, forward, score_documents, split_codes, train_network, windows
+from tallyhouse.llm.lm_score import EDGE, GROUPS, OFFSETS, SIDE, WIDTH, score_documents, tokenize, train_network
 from tallyhouse.llm.quality import score_quality, train_quality_model
 from tallyhouse.llm.queries import document_languages, document_quality, document_toxicity
 from tallyhouse.llm.toxicity import (
@@ -135,12 +135,38 @@ def test_kernel_equals_the_sum_over_all_triples():
 def test_score_is_the_sum_of_token_probabilities(spark, odd):
     text = "the cat sat on the mat. " * 20
     docs = spark.createDataFrame([(1, text), (2, "the cat sat on the mat."), (3, "qzx qjv xkw zzq vvk jjq.")], "doc_id long, text string")
-    net = train_network(docs.where("doc_id = 1"), rounds=2, steps=150)
-    rows = {r["doc_id"]: r["lm"] for r in score_documents(docs, net).collect()}
-    context, token = split_codes(windows(text).astype(np.int64))
-    expected = forward(net, context)[2][np.arange(len(token)), token].sum()
-    assert rows[1]["tokens"] == len(text) and rows[1]["log_likelihood"] == pytest.approx(expected, rel=0.01)
+    model = train_network(docs.where("doc_id = 1"), rounds=2, steps=150)
+    rows = {r["doc_id"]: r["lm"] for r in score_documents(docs, model).collect()}
+    row, net = tokenize([text], model.words, model.tokens).astype(int), model.net
+    expected = 0.0
+    for at in np.flatnonzero(row != EDGE):
+        reached = np.concatenate([net[0][row[at + offset]] for offset in OFFSETS]) @ net[1] + net[2]
+        group, place = divmod(row[at], GROUPS)
+        groups = np.exp(np.tanh(reached) @ net[3] + net[4])
+        places = np.exp(np.tanh(reached + net[5][group]) @ net[6] + net[7][group])
+        expected += np.log(groups[group] / groups.sum()) + np.log(places[place] / places.sum())
+    # Six words, a full stop and the space after it, which belongs to the next word.
+    assert rows[1]["tokens"] == 7 * 20 + 1 == len(row) - 2 * SIDE and rows[1]["log_likelihood"] == pytest.approx(expected, rel=0.01)
     assert rows[2]["per_token"] > rows[3]["per_token"]
-    empty = {r["doc_id"]: r["lm"] for r in score_documents(odd, net).collect()}
+    empty = {r["doc_id"]: r["lm"] for r in score_documents(odd, model).collect()}
     assert (empty[1]["tokens"], empty[1]["log_likelihood"], empty[1]["per_token"]) == (0, 0.0, None)
-    assert CLASSES == 32
+    assert net[0].shape == (GROUPS * GROUPS, WIDTH)
+
+
+def test_texts_of_any_script_are_told_apart_by_their_letters_and_word_order(spark):
+    # Made-up sentences, the same in Cyrillic letters, their words in another order, and random letters in words of equal length.
+    r = np.random.default_rng(5)
+    verses = ["белый кот тихо спит дома", "старый пёс громко лает утром", "мой брат читает новую книгу"]
+    corpus = spark.createDataFrame([(" ".join(r.choice(verses, 60)),) for _ in range(8)], "text string")
+    shuffled = " ".join(r.permutation(verses[0].split()))
+    noise = "".join(c if c == " " else r.choice(list("абвгдежзиклмнопрстуфхцчшщыэюя")) for c in verses[0])
+    texts = spark.createDataFrame(list(enumerate([verses[0], shuffled, noise])), "doc_id long, text string")
+    scores = {row["doc_id"]: row["lm"]["log_likelihood"] for row in score_documents(texts, train_network(corpus)).collect()}
+    assert shuffled != verses[0] and scores[0] > scores[1] > scores[2]
+
+
+def test_tokens_keep_every_letter_of_words_that_are_not_known():
+    none = np.empty(0, np.uint64), np.empty(0, np.int16)
+    for text in ("naïve ёж 漢字!", " \n", ""):
+        row = tokenize([None, text], *none)
+        assert bytes(row[row != EDGE].astype(np.uint8)).decode() == text and (row == EDGE).sum() == 3 * SIDE
