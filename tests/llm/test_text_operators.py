@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.common import sample_by_label
 from tallyhouse.llm.language import UNDETERMINED, predict_language, train_language_model
-from tallyhouse.llm.lm_score import EDGE, GROUPS, OFFSETS, SIDE, WIDTH, score_documents, tokenize, train_network
+from tallyhouse.llm.lm_score import EDGE, GROUPS, OFFSETS, SIDE, WIDTH, Scorer, new_model, places_in, score_documents, tokenize, train_network, word_counts
 from tallyhouse.llm.quality import score_quality, train_quality_model
 from tallyhouse.llm.queries import document_languages, document_quality, document_toxicity
 from tallyhouse.llm.toxicity import (
@@ -170,3 +170,26 @@ def test_tokens_keep_every_letter_of_words_that_are_not_known():
     for text in ("naïve ёж 漢字!", " \n", ""):
         row = tokenize([None, text], *none)
         assert bytes(row[row != EDGE].astype(np.uint8)).decode() == text and (row == EDGE).sum() == 3 * SIDE
+
+
+def test_prepared_scorer_gives_the_probabilities_of_the_network(spark):
+    r = np.random.default_rng(3)
+    net = new_model(word_counts(spark.createDataFrame([("one two two",)], "text string"))).net
+    row = np.concatenate([[EDGE] * SIDE, r.integers(0, EDGE, 50), [EDGE] * SIDE, r.integers(0, EDGE, 20), [EDGE] * SIDE]).astype(np.int16)
+    for factor in (1, 40):  # large weights lead to hidden values of 1 and to exponents that do not fit
+        large = [w.astype(float) * factor for w in net[:4]] + [net[4].astype(float), *[w.astype(float) * factor for w in net[5:7]], net[7].astype(float)]
+        at = np.flatnonzero(row != EDGE)
+        reached = large[0][row[at[:, None] + OFFSETS]].reshape(len(at), -1) @ large[1] + large[2]
+        group, place = np.divmod(row[at], GROUPS)
+        s = np.tanh(reached) @ large[3] + large[4]
+        t = np.tanh(reached + large[5][group]) @ large[6] + large[7][group]
+        n = np.arange(len(at))
+        expected = s[n, group] + t[n, place] - np.logaddexp.reduce(s, 1) - np.logaddexp.reduce(t, 1)
+        assert Scorer([w.astype(np.float32) for w in large], size=16)(row) == pytest.approx(expected, rel=1e-3, abs=1e-3)
+
+
+def test_known_words_are_found_among_hashes_that_begin_alike():
+    words = np.array([5, 6, 9, 1 << 50, (1 << 50) + 1, (1 << 64) - 1], np.uint64)
+    assert places_in(words)(words).tolist() == [0, 1, 2, 3, 4, 5]
+    others = np.array([0, 7, 10, 1 << 49, (1 << 64) - 2], np.uint64)
+    assert (words[places_in(words)(others)] != others).all()
